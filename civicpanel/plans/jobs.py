@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.plans import demographics, ingest, marts
+from civicpanel.plans import demographics, ingest, marts, persons
 from civicpanel.sources import sinks
 from civicpanel.sources.reports import scan_reports, validate_region_reports
 from civicpanel.sources.tables import Tables
@@ -155,3 +155,49 @@ def female_labor_by_age(spark: SparkSession, folder: str) -> DataFrame:
 def place_name_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return marts.place_name_reconcile(t.real_price_immovables, t.postal_code, t.report_cells)
+
+
+# --- person microdata ---------------------------------------------------------------
+
+def village_cohort_child_share(spark: SparkSession, folder: str) -> DataFrame:
+    return persons.village_cohort_child_share(_t(spark, folder).simulation)
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return persons.column_profile(_t(spark, folder).simulation)
+
+
+def approx_distinct_persons(spark: SparkSession, folder: str) -> DataFrame:
+    return persons.approx_distinct_persons(_t(spark, folder).simulation)
+
+
+def person_panel_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return persons.person_panel_dedup(_t(spark, folder).simulation)
+
+
+def unmatched_village_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return persons.unmatched_villages(t.simulation, t.demographic)
+
+
+def simulation_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load person-years partitioned by year; unknown villages go to quarantine."""
+    t = _t(spark, folder)
+    good, bad = persons.split_known_villages(t.simulation, t.demographic)
+    sinks.replace_table(bad, table_path(spark, "simulation_quarantine"))
+    return sinks.replace_partitions(good, table_path(spark, "simulation"), ["year"])
+
+
+def person_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the person model table, auditing incomplete rows first."""
+    t = _t(spark, folder)
+    rows = persons.person_rows(t.simulation, t.demographic, t.postal_code, t.report_cells)
+    rows = sinks.replace_table(rows, table_path(spark, "person_rows"))
+    sinks.replace_table(persons.rows_with_nulls(rows), table_path(spark, "person_features_null_audit"))
+    return sinks.replace_table(rows.na.drop(), table_path(spark, "person_features"))
+
+
+def person_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The person model table, computed without storing it."""
+    t = _t(spark, folder)
+    return persons.person_features(t.simulation, t.demographic, t.postal_code, t.report_cells)
