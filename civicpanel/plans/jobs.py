@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicpanel.operators import sampling, stats
 from civicpanel.plans import demographics, ingest, marts, persons
 from civicpanel.sources import sinks
 from civicpanel.sources.reports import scan_reports, validate_region_reports
 from civicpanel.sources.tables import Tables
-from civicpanel.storage import table_path
+from civicpanel.storage import cut_lineage, table_path
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -198,6 +199,28 @@ def person_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def person_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The person model table, computed without storing it."""
+    """The person model table, checkpointed so that the jobs reading it
+    several times neither recompute it nor re-plan its lineage."""
     t = _t(spark, folder)
-    return persons.person_features(t.simulation, t.demographic, t.postal_code, t.report_cells)
+    return cut_lineage(persons.person_features(t.simulation, t.demographic, t.postal_code, t.report_cells))
+
+
+# --- person table statistics -----------------------------------------------------------
+
+def village_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded train/test split within each village of the person table."""
+    rows = person_table(spark, folder)
+    return (sampling.split_within_groups(rows, ["addr_village_cd"], persons.PERSON_ID)
+            .select(*persons.PERSON_ID, "split"))
+
+
+def feature_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.histograms(person_table(spark, folder), persons.PERSON_FEATURES)
+
+
+def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.correlation_matrix(person_table(spark, folder), [*persons.PERSON_FEATURES, "have_child"])
+
+
+def feature_vif(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.vif(person_table(spark, folder), persons.PERSON_FEATURES)

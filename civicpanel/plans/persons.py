@@ -16,6 +16,7 @@ from civicpanel.functions.numeric import flag_above, ratio, recode
 from civicpanel.operators.joins import checked_broadcast
 from civicpanel.plans import ingest, marts
 from civicpanel.sources.tables import SIMULATION
+from civicpanel.storage import cut_lineage
 
 # Codes recoded to 0/1 for modelling: low income L, M -> 1, N -> 0; housing
 # B (no home) -> 0, A, C1, C2, D1, D2, E, F (a home) -> 1.
@@ -180,10 +181,12 @@ def person_rows(simulation: DataFrame, demographic: DataFrame, postal: DataFrame
                       "living_type_cd", "new_disability_category",
                       recode("low_type_cd", LOW_INCOME_CODES).alias("low_type_cd"),
                       recode("having_house_type_cd", HOUSING_CODES).alias("having_house_type_cd")))
-    villages = checked_broadcast(village_lookup(demographic, year), MAX_VILLAGES)
-    counties = checked_broadcast(county_lookup(demographic, postal, cells, year), MAX_COUNTY_ROWS)
-    labour = checked_broadcast(
-        marts.female_labor_by_age(cells, postal, year), MAX_COUNTY_ROWS)
+    # The lookups are small but carry long report-parsing lineages; they are
+    # checkpointed once so the join plan stays short and each is proven
+    # small before it is broadcast.
+    villages = checked_broadcast(cut_lineage(village_lookup(demographic, year)), MAX_VILLAGES)
+    counties = checked_broadcast(cut_lineage(county_lookup(demographic, postal, cells, year)), MAX_COUNTY_ROWS)
+    labour = checked_broadcast(cut_lineage(marts.female_labor_by_age(cells, postal, year)), MAX_COUNTY_ROWS)
     return (cohort.join(villages, "addr_village_cd")
             .join(counties, "county")
             .join(labour, ["county", "age"])
