@@ -53,3 +53,25 @@ def group_median(df: DataFrame, keys: Sequence[str], value: str,
     """Exact median (mean of the middle two) and count of non-null values per key."""
     return df.groupBy(*keys).agg(F.median(value).alias(name),
                                  F.count(value).alias(count_name))
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """Exact median per key (mean of the two middle values) and ``n`` non-null values.
+
+    Values are counted per distinct value and ranked with distributed running
+    totals, so a key with very many rows is never sorted in one task.
+    """
+    from civicpanel.operators.windows import running_totals, with_quantile_bucket
+    keys = list(keys)
+    counted = (df.filter(F.col(value).isNotNull()).groupBy(*keys, value)
+               .agg(F.count(F.lit(1)).alias("_c")))
+    sizes = counted.groupBy(*keys).agg(F.sum("_c").alias("n"))
+    cum = running_totals(with_quantile_bucket(counted, keys, value), keys, [F.col(value)],
+                         F.col("_qb"), ["_c"]).join(sizes, keys)
+    lo_rank = F.floor((F.col("n") + 1) / 2)
+    hi_rank = F.floor(F.col("n") / 2) + 1
+    picked = cum.groupBy(*keys).agg(
+        F.min(F.when(F.col("cum__c") >= lo_rank, F.col(value))).alias("_lo"),
+        F.min(F.when(F.col("cum__c") >= hi_rank, F.col(value))).alias("_hi"),
+        F.first("n").alias("n"))
+    return picked.select(*keys, ((F.col("_lo") + F.col("_hi")) / 2.0).alias(name), "n")

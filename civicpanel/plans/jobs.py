@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpanel.operators import sampling, stats
-from civicpanel.plans import demographics, ingest, marts, persons
+from civicpanel.plans import demographics, ingest, marts, persons, prices, schools
+from civicpanel.sources import snapshots
+from civicpanel.streaming import sales as sales_stream
 from civicpanel.sources import sinks
 from civicpanel.sources.reports import scan_reports, validate_region_reports
 from civicpanel.sources.tables import Tables
@@ -224,3 +226,75 @@ def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_vif(spark: SparkSession, folder: str) -> DataFrame:
     return stats.vif(person_table(spark, folder), persons.PERSON_FEATURES)
+
+
+# --- sales, prices and schools ----------------------------------------------------------
+
+def _source_tag(folder: str) -> str:
+    """A short stable tag of an input folder, so that incremental tables fed
+    from different sources never mix."""
+    import hashlib
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:10]
+
+
+def sale_registration_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge pending daily report batches into the cleaned sales table."""
+    t = _t(spark, folder)
+    path = table_path(spark, f"sales_{_source_tag(folder)}")
+    return prices.upsert_sales(spark, t.real_price_immovables, t.postal_code, path)
+
+
+def sale_registration_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream registrations into the latest-report table; resumes from its checkpoint."""
+    tag = _source_tag(folder)
+    path = table_path(spark, f"registrations_{tag}")
+    sales_stream.run_registrations(sales_stream.read_reports(spark, folder), path,
+                                   table_path(spark, f"_checkpoints/registrations_{tag}"),
+                                   table_path(spark, f"registrations_quarantine_{tag}"))
+    return snapshots.current(spark, path)
+
+
+def stream_town_sale_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream registrations into monthly sales per county; resumes from its checkpoint."""
+    tag = _source_tag(folder)
+    t = _t(spark, folder)
+    agg_path = table_path(spark, f"monthly_sales_{tag}")
+    sales_stream.run_monthly_counts(sales_stream.read_reports(spark, folder), t.postal_code,
+                                    table_path(spark, f"monthly_sales_latest_{tag}"), agg_path,
+                                    table_path(spark, f"_checkpoints/monthly_sales_{tag}"))
+    return sales_stream.monthly_table(spark, agg_path)
+
+
+def town_price_median(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return prices.town_price_median(t.real_price_immovables, t.postal_code)
+
+
+def approx_town_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return prices.approx_town_price_quantiles(t.real_price_immovables, t.postal_code)
+
+
+def town_price_filled(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return prices.town_price_filled(t.real_price_immovables, t.postal_code, t.demographic)
+
+
+def local_price_to_income(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    filled = prices.town_price_filled(t.real_price_immovables, t.postal_code, t.demographic)
+    return prices.local_price_to_income(filled, ingest.family_budget_table(t.report_cells, t.postal_code))
+
+
+def school_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the kindergarten directory, quarantining malformed pages."""
+    t = _t(spark, folder)
+    directory, bad = schools.school_directory(t.school_pages, t.postal_code)
+    sinks.replace_table(bad, table_path(spark, "kindergarten_info_quarantine"))
+    return sinks.replace_table(directory, table_path(spark, "kindergarten_info"))
+
+
+def town_kindergarten_supply(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    directory, _ = schools.school_directory(t.school_pages, t.postal_code)
+    return schools.town_kindergarten_supply(directory)
