@@ -61,13 +61,14 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
     Values are counted per distinct value and ranked with distributed running
     totals, so a key with very many rows is never sorted in one task.
     """
-    from civicpanel.operators.windows import running_totals, with_quantile_bucket
+    from civicpanel.operators.windows import join_on_keys, running_totals, with_quantile_bucket
     keys = list(keys)
     counted = (df.filter(F.col(value).isNotNull()).groupBy(*keys, value)
                .agg(F.count(F.lit(1)).alias("_c")))
     sizes = counted.groupBy(*keys).agg(F.sum("_c").alias("n"))
     cum = running_totals(with_quantile_bucket(counted, keys, value), keys, [F.col(value)],
-                         F.col("_qb"), ["_c"]).join(sizes, keys)
+                         F.col("_qb"), ["_c"])
+    cum = join_on_keys(cum, sizes, keys)
     lo_rank = F.floor((F.col("n") + 1) / 2)
     hi_rank = F.floor(F.col("n") / 2) + 1
     picked = cum.groupBy(*keys).agg(

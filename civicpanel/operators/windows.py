@@ -24,6 +24,16 @@ def unit_hash(*cols: Column | str, seed: int = 0) -> Column:
     return F.abs(h.cast("double")) / F.lit(_TWO_63)
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null keys match each other (grouping keys
+    of summary levels are null by design)."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                    bucket: Column, values: Sequence[str], prefix: str = "cum_") -> DataFrame:
     """Running (inclusive) sums of ``values`` in ``order`` within ``by``.
@@ -38,7 +48,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     offsets = totals.select(*by, "_bucket", *[
         F.coalesce(F.sum(f"_t{i}").over(earlier), F.lit(0)).alias(f"_o{i}") for i in range(len(values))])
     inside = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = d.join(offsets, [*by, "_bucket"])
+    out = join_on_keys(d, offsets, [*by, "_bucket"])
     for i, v in enumerate(values):
         out = out.withColumn(f"{prefix}{v}", F.col(f"_o{i}") + F.sum(v).over(inside))
     return out.drop("_bucket", *[f"_o{i}" for i in range(len(values))])
@@ -54,7 +64,7 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], key: Column,
     """
     group = list(group)
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    d = (df.withColumn("_key", key).join(sizes, group)
+    d = (join_on_keys(df.withColumn("_key", key), sizes, group)
          .withColumn("_one", F.lit(1)))
     buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
     out = running_totals(d, group, [F.col("_key"), *[F.col(t) for t in tie]],
@@ -76,7 +86,7 @@ def with_quantile_bucket(df: DataFrame, by: Sequence[str], col: str, n: int = 25
     keyed = df if by else df.withColumn("_all", F.lit(0))
     keys = by or ["_all"]
     cuts = keyed.groupBy(*keys).agg(F.percentile_approx(col, fractions, accuracy).alias("_cuts"))
-    joined = keyed.join(F.broadcast(cuts), keys).drop("_all")
+    joined = join_on_keys(keyed, F.broadcast(cuts), keys).drop("_all")
     return (joined.withColumn("_qb", F.size(F.filter("_cuts", lambda c: c < F.col(col))))
             .drop("_cuts"))
 
