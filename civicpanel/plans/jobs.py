@@ -298,3 +298,9 @@ def town_kindergarten_supply(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     directory, _ = schools.school_directory(t.school_pages, t.postal_code)
     return schools.town_kindergarten_supply(directory)
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every stored table of this input, resuming an unfinished run."""
+    from civicpanel.plans import warehouse
+    return warehouse.refresh(spark, folder, run_id=_source_tag(folder))
