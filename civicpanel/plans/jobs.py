@@ -304,3 +304,10 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every stored table of this input, resuming an unfinished run."""
     from civicpanel.plans import warehouse
     return warehouse.refresh(spark, folder, run_id=_source_tag(folder))
+
+
+def town_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 23-feature town model table with its targets."""
+    from civicpanel.plans import features
+    t = _t(spark, folder)
+    return features.town_features(t.demographic, t.postal_code, t.report_cells)
