@@ -55,7 +55,8 @@ def group_median(df: DataFrame, keys: Sequence[str], value: str,
                                  F.count(value).alias(count_name))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",
+                 rows_per_bucket: int = 100_000) -> DataFrame:
     """Exact median per key (mean of the two middle values) and ``n`` non-null values.
 
     Values are counted per distinct value and ranked with distributed running
@@ -66,7 +67,8 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
     counted = (df.filter(F.col(value).isNotNull()).groupBy(*keys, value)
                .agg(F.count(F.lit(1)).alias("_c")))
     sizes = counted.groupBy(*keys).agg(F.sum("_c").alias("n"))
-    cum = running_totals(with_quantile_bucket(counted, keys, value), keys, [F.col(value)],
+    cum = running_totals(with_quantile_bucket(counted, keys, value, rows_per_bucket=rows_per_bucket),
+                         keys, [F.col(value)],
                          F.col("_qb"), ["_c"])
     cum = join_on_keys(cum, sizes, keys)
     lo_rank = F.floor((F.col("n") + 1) / 2)

@@ -31,7 +31,8 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+    out = left.join(renamed, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"_rk_{k}" for k in keys])
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column],
@@ -73,22 +74,26 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], key: Column,
 
 
 def with_quantile_bucket(df: DataFrame, by: Sequence[str], col: str, n: int = 256,
-                         accuracy: int = 10_000) -> DataFrame:
-    """Add ``_qb``: the approximate ``n``-quantile bucket of ``col`` within ``by``.
-
-    Buckets are monotone in ``col`` (equal values share a bucket), which is
-    all :func:`running_totals` needs; approximate cut points only make the
-    buckets uneven, never the totals wrong.
+                         accuracy: int = 10_000, rows_per_bucket: int = 100_000) -> DataFrame:
+    """Add ``_qb``: a bucket of ``col`` within ``by`` that is monotone in ``col``.
+
+    Groups of at most ``rows_per_bucket`` rows are one bucket. Larger groups
+    are cut at ``n`` approximate quantiles; only they get cut points, so the
+    cut table holds at most ``rows / rows_per_bucket`` groups whatever the
+    number of groups. Equal values always share a bucket, which is all
+    :func:`running_totals` needs; approximate cuts only make buckets uneven.
     """
     by = list(by)
-    fractions = [i / n for i in range(1, n)]
-    # One row of cut points per group; groups here are few (splits, models).
     keyed = df if by else df.withColumn("_all", F.lit(0))
     keys = by or ["_all"]
-    cuts = keyed.groupBy(*keys).agg(F.percentile_approx(col, fractions, accuracy).alias("_cuts"))
-    joined = join_on_keys(keyed, F.broadcast(cuts), keys).drop("_all")
-    return (joined.withColumn("_qb", F.size(F.filter("_cuts", lambda c: c < F.col(col))))
-            .drop("_cuts"))
+    fractions = [i / n for i in range(1, n)]
+    large = (keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gn"))
+             .filter(F.col("_gn") > rows_per_bucket).select(*keys))
+    cuts = (join_on_keys(keyed, large, keys, "left_semi")
+            .groupBy(*keys).agg(F.percentile_approx(col, fractions, accuracy).alias("_cuts")))
+    joined = join_on_keys(keyed, cuts, keys, "left")
+    bucket = F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(col))), F.lit(0))
+    return joined.withColumn("_qb", bucket).drop("_cuts", "_all")
 
 
 def lag_by_key(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,

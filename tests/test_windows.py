@@ -65,3 +65,26 @@ def test_folds_are_disjoint_and_balanced(spark):
     out = sampling.assign_folds(df, ["id"], 5, stratify="y")
     counts = [r["count"] for r in out.groupBy("fold").count().collect()]
     assert out.count() == 103 and max(counts) - min(counts) <= 2 and len(counts) == 5
+
+
+def test_bucketed_paths_match_single_bucket(spark):
+    """Small bucket sizes force the quantile-cut path; results must not change."""
+    import random
+    from civicpanel.operators import evaluate
+    from civicpanel.operators.aggregate import exact_median
+    from civicpanel.operators.explain import distribution_by_levels
+    rnd = random.Random(2)
+    rows = [("a" if rnd.random() < 0.8 else "b", "t", "f", float(rnd.randint(0, 300))) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "county string, town string, feature string, phi double")
+    m1 = sorted(exact_median(df, ["county"], "phi").collect())
+    m2 = sorted(exact_median(df, ["county"], "phi", rows_per_bucket=20).collect())
+    assert m1 == m2
+    levels = [["county", "feature"], ["feature"]]
+    d1 = sorted(distribution_by_levels(df, levels, ["county", "town", "feature"]).collect(), key=str)
+    d2 = sorted(distribution_by_levels(df, levels, ["county", "town", "feature"], rows_per_bucket=15).collect(), key=str)
+    assert d1 == d2
+    scored = df.select(F.lit("s").alias("split"), (F.col("phi") > 150).cast("int").alias("label"),
+                       (F.col("phi") / 300).alias("score"))
+    c1 = sorted(evaluate.score_counts(scored, "label", "score", ["split"]).collect())
+    c2 = sorted(evaluate.score_counts(scored, "label", "score", ["split"], rows_per_bucket=10).collect())
+    assert c1 == c2
