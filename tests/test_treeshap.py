@@ -45,3 +45,27 @@ def test_unused_feature_gets_zero():
     tree_shap(tree, np.array([1.0, 5.0, -2.0]), phi)
     assert phi[1] == 0 and phi[2] == 0
     assert phi[0] == pytest.approx(3.0 - 2.5)
+
+
+def test_mllib_gbt_attributions_add_to_log_odds(spark, tmp_path):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from civicpanel.operators.treeshap import explain_ensemble, load_ensemble
+
+    rng = np.random.default_rng(3)
+    rows = [(str(i), float(a), float(b), float(c), float(a + b * c + rng.normal() > 0))
+            for i, (a, b, c) in enumerate(rng.normal(size=(300, 3)))]
+    df = spark.createDataFrame(rows, "id string, a double, b double, c double, label double")
+    data = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(data)
+    trees, weights = load_ensemble(spark, model, str(tmp_path / "gbt"))
+    phi = explain_ensemble(df, ["id"], ["a", "b", "c"], trees, weights, margin_scale=2.0)
+    sums = phi.groupBy("id").agg(F.sum("phi").alias("s"), F.first("base").alias("base"))
+    prob = model.transform(data).select("id", vector_to_array("probability")[1].alias("p"))
+    out = sums.join(prob, "id").toPandas()
+    log_odds = np.log(out["p"] / (1 - out["p"]))
+    assert np.allclose(out["base"] + out["s"], log_odds, atol=1e-6)
+    assert out["base"].nunique() == 1
