@@ -165,9 +165,14 @@ def validate_region_reports(cells: DataFrame, expected_rows: int = 23) -> DataFr
 
 
 def valid_region_files(cells: DataFrame, expected_rows: int = 23) -> DataFrame:
-    """Files whose region row count is exactly ``expected_rows``."""
-    return (region_row_counts(cells).filter(F.col("region_rows") == expected_rows)
-            .select("file"))
+    """Files whose region row count (rows before the note row) is exactly ``expected_rows``."""
+    note = (region_labels(cells).filter("is_note").groupBy("file")
+            .agg(F.min("row").alias("note_row")))
+    return (cells.filter(F.col("row") >= FIRST_ROW).select("file", "row").distinct()
+            .join(note, "file", "left")
+            .filter(F.col("note_row").isNull() | (F.col("row") < F.col("note_row")))
+            .groupBy("file").agg(F.count(F.lit(1)).alias("_rows"))
+            .filter(F.col("_rows") == expected_rows).select("file"))
 
 
 def period_positions(periods: DataFrame, order: list[str]) -> DataFrame:
