@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.llm import embedding_dedup, ngram_join, permutation_index, pieces
+from civicpanel.llm import embedding_dedup, mixing, ngram_join, permutation_index, pieces, toxicity
 
 
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,3 +40,18 @@ def encode_documents(documents: DataFrame) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Near copies among all documents: five-word shingles with a similarity of 0.8 or more."""
     return ngram_join.ngram_jaccard_join(spark.read.parquet(f"{tables}/documents.parquet"), threshold=0.8, words=5)
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document go into a mix of the sources by weight."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "source")
+    return mixing.mixed_words(documents, weights=(1, 2, 3), share=1.0, most=3.0)
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Probability of being toxic for every document, learned outside the held-out fifth."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    model = toxicity.fit(documents, spark.read.parquet(f"{tables}/labels.parquet"))
+    return (documents.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
+                             toxicity.toxicity_score("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
