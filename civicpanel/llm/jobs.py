@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.llm import embedding_dedup, mixing, ngram_join, permutation_index, pieces, toxicity
+from civicpanel.llm import (embedding_dedup, mixing, ngram_join, permutation_index, pieces, pseudonyms, secrets_crf,
+                            toxicity, training_order)
+from civicpanel.storage import table_path
 
 
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,7 +33,7 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def encode_documents(documents: DataFrame) -> DataFrame:
     """Add ``piece_ids``, ``n_pieces`` and ``round_trip`` to ``documents`` and drop the text."""
-    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = _piece_model()
     return (documents.withColumn("piece_ids", pieces.encode_pieces("text", model))
             .withColumn("n_pieces", F.size("piece_ids").cast("long"))
             .withColumn("round_trip", pieces.decode_pieces("piece_ids", model).eqNullSafe(F.col("text")))
@@ -55,3 +58,27 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     return (documents.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
                              toxicity.toxicity_score("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def documents_with_pseudonyms(spark: SparkSession, tables: str, key: str = "pseudonyms") -> DataFrame:
+    """Every document with its personal data replaced, and how many values of each kind were."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return documents.select("doc_id", pseudonyms.with_pseudonyms("text", key).alias("found")).select("doc_id", "found.*")
+
+
+def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document holds secrets, by pattern and as learned from the patterns' findings."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    tagger = secrets_crf.learn_tagger(documents)
+    return documents.select("doc_id", secrets_crf.secret_report("text", tagger).alias("found")).select("doc_id", "found.*")
+
+
+def training_order_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Write every document's token ids in training order to a new folder and return each sequence's place."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    path = table_path(spark, f"training_order/{uuid.uuid4().hex}")
+    return training_order.write_in_training_order(documents, path, _piece_model(), key="first epoch")
+
+
+def _piece_model() -> bytes:
+    return pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

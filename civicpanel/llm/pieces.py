@@ -207,7 +207,7 @@ class PieceVocabulary:
 _LOADED: dict[bytes, PieceVocabulary] = {}
 
 
-def _vocabulary(model_proto: bytes) -> PieceVocabulary:
+def vocabulary(model_proto: bytes) -> PieceVocabulary:
     """The vocabulary of this Python worker, built once and kept with its remembered words."""
     if model_proto not in _LOADED:
         _LOADED[model_proto] = PieceVocabulary(model_proto)
@@ -223,8 +223,8 @@ def encode_pieces(text: Column | str, model_proto: bytes) -> Column:
     """``array<int>``: the piece ids of a text; null for null, empty for an empty text."""
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        vocabulary = _vocabulary(model_proto)
-        return pd.Series([None if t is None else vocabulary.encode(t) for t in texts], dtype=object)
+        known = vocabulary(model_proto)
+        return pd.Series([None if t is None else known.encode(t) for t in texts], dtype=object)
     return encode(text)
 
 
@@ -232,6 +232,6 @@ def decode_pieces(ids: Column | str, model_proto: bytes) -> Column:
     """The text that ``ids`` stand for; null for null."""
     @F.pandas_udf("string")
     def decode(lists: pd.Series) -> pd.Series:
-        vocabulary = _vocabulary(model_proto)
-        return pd.Series([None if x is None else vocabulary.decode(x) for x in lists], dtype=object)
+        known = vocabulary(model_proto)
+        return pd.Series([None if x is None else known.decode(x) for x in lists], dtype=object)
     return decode(ids)
