@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.llm import (embedding_dedup, mixing, ngram_join, permutation_index, pieces, pseudonyms, secrets_crf,
-                            toxicity, training_order)
+from civicpanel.llm import (embedding_dedup, mixing, ngram_join, page_text, permutation_index, pieces, pseudonyms,
+                            secrets_crf, toxicity, training_order)
 from civicpanel.storage import table_path
 
 
@@ -82,3 +82,11 @@ def training_order_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 def _piece_model() -> bytes:
     return pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page, without its menus, notices, adverts, forms and comments."""
+    pages = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html")
+    model = page_text.fit_main_text_model(spark)
+    return (pages.select("page_id", "url", page_text.main_text("html", model).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
