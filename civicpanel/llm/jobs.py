@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civicpanel.llm import (embedding_dedup, mixing, ngram_join, page_text, permutation_index, pieces, pseudonyms,
                             secrets_crf, toxicity, training_order)
+from civicpanel.llm.batches import keep_text_batches_small
 from civicpanel.storage import table_path
 
 
@@ -27,7 +28,7 @@ def duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
-    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    documents = _texts(spark, tables)
     return encode_documents(documents)
 
 
@@ -42,7 +43,7 @@ def encode_documents(documents: DataFrame) -> DataFrame:
 
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Near copies among all documents: five-word shingles with a similarity of 0.8 or more."""
-    return ngram_join.ngram_jaccard_join(spark.read.parquet(f"{tables}/documents.parquet"), threshold=0.8, words=5)
+    return ngram_join.ngram_jaccard_join(_texts(spark, tables), threshold=0.8, words=5)
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,7 +54,7 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Probability of being toxic for every document, learned outside the held-out fifth."""
-    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    documents = _texts(spark, tables)
     model = toxicity.fit(documents, spark.read.parquet(f"{tables}/labels.parquet"))
     return (documents.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
                              toxicity.toxicity_score("text", model).alias("score"))
@@ -62,20 +63,20 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def documents_with_pseudonyms(spark: SparkSession, tables: str, key: str = "pseudonyms") -> DataFrame:
     """Every document with its personal data replaced, and how many values of each kind were."""
-    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    documents = _texts(spark, tables)
     return documents.select("doc_id", pseudonyms.with_pseudonyms("text", key).alias("found")).select("doc_id", "found.*")
 
 
 def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where every document holds secrets, by pattern and as learned from the patterns' findings."""
-    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    documents = _texts(spark, tables)
     tagger = secrets_crf.learn_tagger(documents)
     return documents.select("doc_id", secrets_crf.secret_report("text", tagger).alias("found")).select("doc_id", "found.*")
 
 
 def training_order_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Write every document's token ids in training order to a new folder and return each sequence's place."""
-    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    documents = _texts(spark, tables)
     path = table_path(spark, f"training_order/{uuid.uuid4().hex}")
     return training_order.write_in_training_order(documents, path, _piece_model(), key="first epoch")
 
@@ -86,7 +87,13 @@ def _piece_model() -> bytes:
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every web page, without its menus, notices, adverts, forms and comments."""
+    keep_text_batches_small(spark)
     pages = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html")
     model = page_text.fit_main_text_model(spark)
     return (pages.select("page_id", "url", page_text.main_text("html", model).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def _texts(spark: SparkSession, tables: str) -> DataFrame:
+    keep_text_batches_small(spark)
+    return spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")

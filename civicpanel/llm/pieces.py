@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 _LITERAL_SPACE_MARK = "\udfff"  # stands for U+2581 in a text; never part of valid UTF-8
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 LONG_WORD = 48
 
 

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpanel.llm import jobs, mixing, ngram_join, secrets_crf, toxicity
+from civicpanel.llm.batches import keep_text_batches_small
 from civicpanel.storage import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier ordinary than toxic. Null and empty texts stay."""
+    keep_text_batches_small(spark)
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.filter(toxicity.toxicity_score("text", model) < 0.5)
 
@@ -29,6 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Documents without words and without an id are no copies of each other and stay.
     """
+    keep_text_batches_small(spark)
     extra = ngram_join.ngram_jaccard_join(docs, threshold=0.8, words=5).groupBy("doc_id").agg(
         F.max("kept").alias("kept")).filter("not kept")
     rows = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
@@ -37,6 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret and ``n_chars`` brought up to date."""
+    keep_text_batches_small(spark)
     tagger = secrets_crf.learn_tagger(docs)
     return (docs.withColumn("text", secrets_crf.without_secrets("text", tagger))
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
@@ -49,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with the ids of their pieces in place of the text."""
+    keep_text_batches_small(spark)
     return jobs.encode_documents(docs)
 
 
