@@ -52,7 +52,7 @@ def county_sources(demographic: DataFrame, postal: DataFrame, cells: DataFrame)
 def town_features(demographic: DataFrame, postal: DataFrame, cells: DataFrame) -> DataFrame:
     """23 features per town and year with ``predictY`` (birth rate) and
     ``predictYClass`` (1 when it rose from the town's previous year).
-    Missing county figures become 0, as the rates do."""
+    County figures and densities that are not known stay null."""
     rates = demographics.town_demographic_rates(demographic)
     dens = demographics.town_density(demographic)
     prev = rates.select("county_id", "town_id", (F.col("year") + 1).alias("year"),
@@ -63,5 +63,4 @@ def town_features(demographic: DataFrame, postal: DataFrame, cells: DataFrame) -
               .join(counties, ["year", "county"], "left"))
     return (joined.select("year", "town_id", "county", "town", *TOWN_FEATURES, "lag_birth_rate",
                           F.col("birth_rate").alias("predictY"),
-                          F.when(F.col("birth_rate") > F.col("lag_birth_rate"), 1).otherwise(0).alias("predictYClass"))
-            .na.fill(0.0, subset=TOWN_FEATURES))
+                          F.when(F.col("birth_rate") > F.col("lag_birth_rate"), 1).otherwise(0).alias("predictYClass")))

@@ -9,7 +9,7 @@ k AS (SELECT CASE WHEN a LIKE '%縣' AND a NOT IN (SELECT countyname FROM known)
                  AND (left(a, length(a) - 1) || '市') IN (SELECT countyname FROM known)
             THEN left(a, length(a) - 1) || '市' ELSE a END AS county, town, township, year, total_price FROM k0 WHERE year IS NOT NULL),
 tm AS (SELECT county, town, year, median(total_price) AS m FROM k WHERE township IS NOT NULL GROUP BY ALL),
-townless AS (SELECT county FROM k WHERE total_price IS NOT NULL GROUP BY county HAVING count(township) = 0),
+townless AS (SELECT county FROM k GROUP BY county HAVING count(township) = 0),
 cm AS (SELECT county, year, median(total_price) AS m FROM k
        WHERE county IN (SELECT county FROM townless) AND total_price IS NOT NULL GROUP BY ALL),
 sp AS (SELECT s.county, s.town, CAST(t.y AS INTEGER) AS year

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpanel.plans import jobs
 from civicpanel.sources import sinks
-from civicpanel.storage import table_path
+from civicpanel.storage import exists, table_path
 
 Step = tuple[str, Callable[[SparkSession, str], DataFrame], tuple[str, ...]]
 
@@ -56,34 +55,39 @@ STEPS: list[Step] = [
 ]
 
 
-def _manifest(spark: SparkSession, path: str) -> dict[str, int]:
-    try:
-        return {r["name"]: r["rows"] for r in spark.read.parquet(path).collect()}
-    except AnalysisException:
-        return {}
+def _manifest(spark: SparkSession, path: str, steps: list[Step]) -> tuple[int, dict[str, int]]:
+    """Number and finished steps of the run to go on with: the last one, or a new one if that is complete."""
+    if not exists(spark, path):
+        return 1, {}
+    rows = spark.read.parquet(path).collect()
+    last = max(r["run"] for r in rows)
+    done = {r["name"]: r["rows"] for r in rows if r["run"] == last}
+    return (last + 1, {}) if all(name in done for name, _, _ in steps) else (last, done)
 
 
 def refresh(spark: SparkSession, folder: str, run_id: str, steps: list[Step] = STEPS,
             stop_after: str | None = None) -> DataFrame:
-    """Run the steps not yet finished in run ``run_id``; returns ``(name, rows)``
-    for every finished step. ``stop_after`` ends the run early after that step
-    (to rehearse a resume)."""
+    """Rebuild the tables of ``steps`` and return ``(name, rows)`` for each.
+
+    A run that stopped part-way goes on with its unfinished steps; after a
+    complete one, the next call rebuilds everything. ``stop_after`` ends the
+    run early after that step (to rehearse a resume)."""
     path = table_path(spark, f"_refresh/{run_id}")
-    done = _manifest(spark, path)
+    run_number, done = _manifest(spark, path, steps)
     failed: dict[str, Exception] = {}
     for name, run, needs in steps:
         if name in done:
             continue
         if any(n in failed for n in needs):
-            failed[name] = RuntimeError(f"skipped: depends on a failed step")
+            failed[name] = RuntimeError("skipped: depends on a failed step")
             continue
         try:
             rows = run(spark, folder).count()
         except Exception as err:
             failed[name] = err
             continue
-        (spark.createDataFrame([(name, rows)], "name string, rows bigint").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("name").parquet(path))
+        (spark.createDataFrame([(run_number, name, rows)], "run int, name string, rows bigint").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run", "name").parquet(path))
         done[name] = rows
         if name == stop_after:
             break

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +18,17 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Overwrite only the partitions present in ``df``; other partitions stay.
+    """Overwrite only the partitions present in ``df``; return those, read back.
 
     Uses dynamic partition overwrite, so loading year 109 again never touches
-    the files of years 103-108.
+    the files of years 103-108, and the result holds year 109 alone.
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    written = df.select(*partition_by).distinct().collect()
+    mine = reduce(lambda a, b: a | b, [reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(row[c]))
+                                                                  for c in partition_by]) for row in written], F.lit(False))
+    return df.sparkSession.read.parquet(path).filter(mine).select(*df.columns)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True, bom: bool = False) -> None:
@@ -55,6 +60,3 @@ def count_written(spark, path: str) -> tuple[int, int]:
     back = spark.read.option("header", True).csv(path)
     return back.count(), len(back.columns)
 
-
-def with_constant(df: DataFrame, **values) -> DataFrame:
-    return df.select(*[F.lit(v).alias(k) for k, v in values.items()], *df.columns)

@@ -9,17 +9,17 @@ and survive restarts without a transactional table format.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicpanel.storage import exists
+
 
 def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
     """Number of the newest snapshot (below ``before`` when given), or None."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    if not exists(spark, path):
         return None
+    df = spark.read.parquet(path)
     if before is not None:
         df = df.filter(F.col("snapshot") < before)
     return df.agg(F.max("snapshot")).first()[0]

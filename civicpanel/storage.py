@@ -25,6 +25,12 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{name}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, naming one only when unset."""
     sc = spark.sparkContext

@@ -1,4 +1,9 @@
-from civicpanel.plans import warehouse
+import datetime
+
+from civicpanel.operators.evaluate import operating_point
+from civicpanel.plans import prices, warehouse
+from civicpanel.plans.warehouse import refresh
+from civicpanel.sources import sinks
 
 
 def test_refresh_resumes_after_stop(spark, sf_small):
@@ -8,3 +13,51 @@ def test_refresh_resumes_after_stop(spark, sf_small):
     straight = {r["name"]: r["rows"] for r in warehouse.refresh(spark, sf_small, run_id="straight").collect()}
     assert resumed == straight
     assert set(straight) == {name for name, _, _ in warehouse.STEPS}
+
+
+def test_refresh_rebuilds_after_a_complete_run_and_resumes_a_stopped_one(spark):
+    size, calls = [3], []
+
+    def step(name):
+        def run(session, folder):
+            calls.append(name)
+            return session.range(size[0])
+        return name, run, ()
+
+    steps = [step("first"), step("second")]
+    refresh(spark, "unused", "rebuild", steps, stop_after="first")
+    refresh(spark, "unused", "rebuild", steps)
+    assert calls == ["first", "second"]
+    size[0] = 9
+    assert {r["rows"] for r in refresh(spark, "unused", "rebuild", steps).collect()} == {9}
+
+
+def test_partition_load_returns_its_own_rows(spark, tmp_path):
+    path = str(tmp_path / "t")
+    sinks.replace_partitions(spark.createDataFrame([(1, 108), (2, 109)], "v int, year int"), path, ["year"])
+    got = sinks.replace_partitions(spark.createDataFrame([(3, 109)], "v int, year int"), path, ["year"])
+    assert [tuple(r) for r in got.collect()] == [(3, 109)]
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_late_reports_are_merged(spark, tmp_path):
+    schema = ("serial_no string, city string, township string, transaction_sign string, transaction_day string,"
+              " total_price long, reported_at timestamp, note string")
+
+    def report(serial, price, at):
+        return serial, "甲市", "乙區", "土地", "1080101", price, datetime.datetime(2019, 1, 2, at), "x"
+
+    postal = spark.createDataFrame([("甲市", "乙區", 100)], "countyname string, townname string, zipcode int")
+    path = str(tmp_path / "sales")
+    first = [report("a", 1, 9), report("b", 2, 12)]
+    prices.upsert_sales(spark, spark.createDataFrame(first, schema), postal, path)
+    late = [*first, report("a", 5, 11), report("c", 3, 8)]
+    for _ in range(2):
+        got = prices.upsert_sales(spark, spark.createDataFrame(late, schema), postal, path)
+        assert {r["serial_no"]: r["total_price"] for r in got.collect()} == {"a": 5, "b": 2, "c": 3}
+
+
+def test_operating_point_prefers_the_higher_of_equally_far_thresholds(spark):
+    roc = spark.createDataFrame([("s", 0.45, 0.1, 0.2), ("s", 0.55, 0.3, 0.4)],
+                                "split string, threshold double, fpr double, tpr double")
+    assert operating_point(roc).first()["threshold"] == 0.55
