@@ -30,7 +30,7 @@ def word_count(text: Column) -> Column:
 
 def quality_weight(text: Column, size: Column) -> Column:
     """1 for texts with words of usual length, 0.25 for others (tables, codes, runs without spaces)."""
-    mean = F.length(text) / size
+    mean = F.try_divide(F.length(text), size)
     return F.when((mean >= 3) & (mean <= 12), 1.0).otherwise(0.25)
 
 
