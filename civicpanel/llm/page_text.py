@@ -78,7 +78,7 @@ def fit_main_text_model(spark: SparkSession, pages: int = 400, trees: int = 10,
     built = [PageTree(p) for p in labelled_pages(pages)]
     labels = np.concatenate([_belongs(t) for t in built])
     features = node_features(built)
-    rows = pd.DataFrame({"features": list(features), "label": labels})
+    rows = list(zip(features.tolist(), labels.tolist(), strict=True))
     data = spark.createDataFrame(rows, "features array<double>, label double").coalesce(2).select(
         array_to_vector("features").alias("features"), "label")
     model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1, minInstancesPerNode=5).fit(data)
