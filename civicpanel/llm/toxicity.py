@@ -23,9 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpanel.operators.joins import checked_broadcast
+from civicpanel.storage import cut_lineage
 
 WORDS = re.compile(r"[^\W\d_]+")
-COUNTS = "before string, word string, toxic long, ordinary long"
+COUNTS = "before string, word string, toxic double, ordinary double"
+BROADCAST_ROWS = 1_000_000
+HELD_COUNTS = 400_000
 
 
 @dataclass
@@ -60,51 +63,77 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000, discount: float = 3.0,
-        strength: float = 1.0) -> ToxicityModel:
-    """Learn from labelled ``documents`` outside the held-out fifth.
+def fit(documents: DataFrame, labels: DataFrame, curve_rows: int = 20_000, discount: float = 3.0,
+        rarest: float = 1e-4, strength: float = 1.0) -> ToxicityModel:
+    """Learn from all labelled ``documents`` outside the held-out fifth.
 
-    About ``sample_rows`` labelled texts are used, chosen by a hash of their id
-    (all of them in smaller tables); three quarters give the counts, one
-    quarter the logistic curve. Equal texts count once. A document with
-    several labels is toxic if one says so; null labels and ids are ignored.
-    Without any toxic or any ordinary text, the model gives every text its
-    prior.
+    Three quarters of the texts give the counts. The logistic curve, which has
+    three numbers, is fitted on about ``curve_rows`` of the others, chosen by a
+    hash. Equal texts count once. A document with several labels is toxic if
+    one says so; null labels and ids are ignored. Expressions that neither
+    ``discount`` texts nor a share of ``rarest`` of one class's texts hold tell
+    nothing; this bounds the model by the mean length of a text, whatever the
+    number of texts. Without any toxic or any ordinary text, the model gives
+    every text its prior.
     """
     known = (labels.filter("doc_id is not null and toxic is not null")
              .filter(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    share = min(1.0, sample_rows / max(1, known.count()))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 20)) < int(share * (1 << 20))
-    chosen = checked_broadcast(known.filter(draw), 2 * sample_rows)
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id")
-    counted = F.crc32(F.col("doc_id").cast("string")) % 5 != 4
-    distinct = texts.filter(counted).groupBy(F.xxhash64("text").alias("h")).agg(
-        F.max(F.struct("toxic", "text")).alias("x")).select("x.*")
-    counts = (distinct.mapInPandas(_count, COUNTS).groupBy("before", "word")
-              .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    totals = {r["single"]: r for r in counts.groupBy(F.col("before").isNull().alias("single")).agg(
-        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
-        F.sum(F.least("toxic", F.lit(discount)) + F.least("ordinary", F.lit(discount))).alias("freed")).collect()}
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("h"))
+    first = cut_lineage(texts.join(checked_broadcast(known, BROADCAST_ROWS), "doc_id").groupBy("h", "doc_id")
+                        .agg(F.max("toxic").alias("toxic"), F.count("*").alias("n"))
+                        .groupBy("h").agg(F.max("toxic").alias("toxic"), F.min(F.struct("doc_id", "n")).alias("x"))
+                        .select("h", "toxic", "x.*"))
+    part = F.pmod("h", F.lit(4))
+    sizes = first.groupBy((part == 0).alias("curve")).agg(
+        F.count("*").alias("n"), F.count(F.when(F.col("toxic") > 0, 1)).alias("toxic")).collect()
+    rows = {r["curve"]: r for r in sizes}
     model = ToxicityModel()
-    if True in totals and totals[True]["toxic"] and totals[True]["ordinary"]:
-        frequent = counts.filter(F.greatest("toxic", "ordinary") > discount).toPandas()
-        _set_ratios(model, frequent, totals[True], discount)
-    rows = texts.filter(~counted).select("toxic", "text").mapInPandas(
+    if False in rows and 0 < rows[False]["toxic"] < rows[False]["n"]:
+        counts = _labelled(texts, first.filter(part != 0)).mapInPandas(_count, COUNTS).groupBy("before", "word").agg(
+            F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+        toxic_least = max(discount, rarest * rows[False]["toxic"])
+        ordinary_least = max(discount, rarest * (rows[False]["n"] - rows[False]["toxic"]))
+        frequent = (F.col("toxic") > toxic_least) | (F.col("ordinary") > ordinary_least)
+        counts = cut_lineage(counts.filter(F.col("before").isNull() | frequent))
+        totals = counts.filter("before is null").agg(
+            F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
+            F.sum(F.least("toxic", F.lit(discount)) + F.least("ordinary", F.lit(discount))).alias("freed")).first()
+        if totals["toxic"] and totals["ordinary"]:
+            _set_ratios(model, counts.filter(frequent).toPandas(), totals, discount)
+    share = min(1.0, curve_rows / max(1, rows[True]["n"] if True in rows else 0))
+    drawn = first.filter(part == 0).filter(F.pmod(F.xxhash64("h"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    curve = _labelled(texts, drawn).dropDuplicates(["h"]).select("toxic", "text").mapInPandas(
         lambda batches: _evidence(batches, model), "toxic int, mean double, peak double").toPandas()
-    model.curve = _fit_curve(rows, strength)
+    model.curve = _fit_curve(curve, strength)
     return model
 
 
+def _labelled(texts: DataFrame, first: DataFrame) -> DataFrame:
+    """The texts of the rows in ``first``; only ids and labels are sent around while they are few enough."""
+    return texts.join(checked_broadcast(first, BROADCAST_ROWS), ["doc_id", "h"])
+
+
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many texts each word, and each word after another, occurs."""
+    """In how many texts each word, and each word after another, occurs; ``n`` repeated rows count as one."""
+    both = [Counter(), Counter()]
     for pdf in batches:
-        both = [Counter(), Counter()]
-        for toxic, text in zip(pdf["toxic"], pdf["text"], strict=True):
+        for toxic, text, n in zip(pdf["toxic"], pdf["text"], pdf["n"], strict=True):
             found = WORDS.findall((text or "").lower())
-            both[int(toxic > 0)].update({(None, w) for w in found} | set(zip(found, found[1:])))
-        keys = list(both[0].keys() | both[1].keys())
-        yield pd.DataFrame({"before": [k[0] for k in keys], "word": [k[1] for k in keys],
-                            "toxic": [both[1][k] for k in keys], "ordinary": [both[0][k] for k in keys]})
+            counts, held = both[int(toxic > 0)], {(None, w) for w in found} | set(zip(found, found[1:]))
+            if n == 1:
+                counts.update(held)
+            else:
+                counts.update(dict.fromkeys(held, 1 / n))
+            if len(both[0]) + len(both[1]) > HELD_COUNTS:
+                yield _count_rows(*both)
+                both = [Counter(), Counter()]
+    yield _count_rows(*both)
+
+
+def _count_rows(ordinary: Counter, toxic: Counter) -> pd.DataFrame:
+    keys = list(toxic.keys() | ordinary.keys())
+    return pd.DataFrame({"before": [k[0] for k in keys], "word": [k[1] for k in keys],
+                         "toxic": [float(toxic[k]) for k in keys], "ordinary": [float(ordinary[k]) for k in keys]})
 
 
 def _set_ratios(model: ToxicityModel, frequent: pd.DataFrame, totals: dict, discount: float,
