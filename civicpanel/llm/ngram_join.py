@@ -25,7 +25,7 @@ from civicpanel.llm.links import connected_components, local_roots, with_block_p
 from civicpanel.llm.shingles import mix, shingle_hashes
 from civicpanel.storage import cut_lineage
 
-SKETCH = "doc_id long, node long, n_shingles long, prefixes array<long>"
+SKETCH = "doc_id long, text_key long, node long, n_shingles long, prefixes array<long>"
 LINKED = "node long, n_links long, root long"
 
 
@@ -51,19 +51,21 @@ def ngram_jaccard_join(documents: DataFrame, threshold: float = 0.8, words: int
     Other columns are ignored.
     """
     depth = prefix_length(threshold, trees, longest, recall)
-    documents = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    documents = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text",
+                                                                     F.xxhash64("text").alias("text_key"))
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield pd.DataFrame([(i, *_sketch(t, words, trees, depth))
-                                for i, t in zip(pdf["doc_id"], pdf["text"], strict=True)],
-                               columns=["doc_id", "node", "n_shingles", "prefixes"]).astype(
+            yield pd.DataFrame([(i, key, *_sketch(t, words, trees, depth))
+                                for i, t, key in zip(pdf["doc_id"], pdf["text"], pdf["text_key"], strict=True)],
+                               columns=["doc_id", "text_key", "node", "n_shingles", "prefixes"]).astype(
                                    {"node": "Int64"})
 
     sketches = cut_lineage(documents.mapInPandas(sketch, SKETCH))
     classes = cut_lineage(sketches.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("text_class"), F.count("*").alias("copies"),
-        F.max("n_shingles").alias("n_shingles"), F.first("prefixes").alias("prefixes")))
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("copies"),
+        F.max("n_shingles").alias("n_shingles"), F.first("prefixes").alias("prefixes"))
+        .withColumns({"text_class": F.col("first.doc_id"), "text_key": F.col("first.text_key")}).drop("first"))
     placed = classes.select("node", F.explode("prefixes").alias("prefix"))
     shared = placed.groupBy("prefix").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1")
     candidates = connected_components(
@@ -106,7 +108,7 @@ def _sketch(text: str | None, words: int, trees: int, depth: int) -> tuple[int |
 def _compare(documents: DataFrame, classes: DataFrame, candidates: DataFrame, threshold: float, words: int,
              block_rows: int, block_shingles: int) -> DataFrame:
     """Exact comparison within candidate groups, cut into blocks by rows and shingles."""
-    members = (classes.select("node", "text_class", "copies", "n_shingles")
+    members = (classes.select("node", F.col("text_class").alias("doc_id"), "text_key", "copies", "n_shingles")
                .join(candidates.withColumnRenamed("component", "candidate"), "node"))
     sizes = members.groupBy("candidate").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
     blocks = F.greatest(F.ceil(F.col("n") / block_rows), F.ceil(F.col("s") / block_shingles)).cast("int")
@@ -118,7 +120,7 @@ def _compare(documents: DataFrame, classes: DataFrame, candidates: DataFrame, th
     members = (members.join(sizes.drop("s"), "candidate").withColumn("pack", pack)
                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
                .drop("n_shingles"))
-    texts = documents.join(members, documents["doc_id"] == members["text_class"]).drop("doc_id", "text_class")
+    texts = documents.join(members, ["doc_id", "text_key"]).drop("doc_id", "text_key")
     placed = with_block_pairs(texts, "block", "blocks")
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
