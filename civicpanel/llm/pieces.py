@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 _LITERAL_SPACE_MARK = "\udfff"  # stands for U+2581 in a text; never part of valid UTF-8
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_WORDS = 300_000
-LONG_WORD = 48
+REMEMBERED_WORDS = 600_000
+SHORT_WORD, LONG_WORD = 12, 48
+TOGETHER = 1_000_000
 
 
 def log_probabilities(scores: list[float]) -> list[float]:
@@ -70,7 +71,7 @@ class PieceVocabulary:
             self.texts[i] = bytes([byte])
         #: the pieces as a tree of characters; the entry "" holds score and id of the piece that ends there
         self.tree: dict = {}
-        self.lengths = [0] * len(ids)
+        self.lengths = np.ones(len(ids) + 1, dtype=np.int64)  # the last one stands for a character without a piece
         for piece, found in self.pieces.items():
             node = self.tree
             for char in piece:
@@ -78,67 +79,115 @@ class PieceVocabulary:
             node[""], self.lengths[found[1]] = found, len(piece)
         self.longest = max(map(len, self.pieces))
         self.unknown_score = min(score for score, _ in self.pieces.values()) - UNKNOWN_PENALTY
+        self.steps, self.step_to, self.node_score, self.node_piece = self._steps()
         self.words = self._word_pattern()
         self.remembered: dict[str, bytes] = {}
 
+    def _steps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The tree as arrays: sorted (node, character) keys, the node each leads to, and score and id per node."""
+        nodes, keys = {"": 0}, []
+        for piece in self.pieces:
+            for end in range(1, len(piece) + 1):
+                if piece[:end] not in nodes:
+                    keys.append(nodes[piece[:end - 1]] << 21 | ord(piece[end - 1]))
+                    nodes[piece[:end]] = len(nodes)
+        found = [self.pieces.get(prefix, (-math.inf, -1)) for prefix in nodes]
+        order = np.argsort(keys)
+        return (np.array(keys)[order], order + 1, np.array([score for score, _ in found]),
+                np.array([i for _, i in found], dtype=np.int32))
+
     def _word_pattern(self) -> re.Pattern:
-        """Cuts a text only where no piece reaches across: before a space mark,
-        around line ends, and between a letter and marks that no piece joins to one."""
+        """Cuts a text only where no piece reaches across: before a space mark and around line ends."""
         if any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p, re.S) for p in self.pieces):
             return re.compile(".+", re.S)
-        joined = {m for p in self.pieces for m in re.findall(r"(?<=[^\W\d_])[^\w\s]", p)}
-        marks = "".join(re.escape(c) for c in ".,;:!?%*&$#|\"" if c not in joined)
-        return re.compile(f"\n|{SPACE}*[^\\W\\d_]++(?=[{marks}{SPACE}\n]|$)|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+        return re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text``; none for an empty text."""
-        if not text:
-            return np.zeros(0, dtype=np.int32)
-        marked = SPACE + text.replace(SPACE, _LITERAL_SPACE_MARK).replace(" ", SPACE)
-        known, parts = self.remembered, []
-        for word in self.words.findall(marked):
-            ids = known.get(word)
-            if ids is None:
-                if len(word) > LONG_WORD:
-                    ids = b"".join(array("i", final).tobytes() for final in self.search(word))
-                else:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    known[word] = ids = array("i", self.search_word(word)).tobytes()
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), dtype=np.int32)
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray | None]:
+        """Ids of each text, None for None. Words that are new are searched together, about a million characters at once."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text or "")
+            if size >= TOGETHER:
+                yield from self._encode_together(waiting)
+                waiting, size = [], 0
+        yield from self._encode_together(waiting)
+
+    def _encode_together(self, texts: list[str | None]) -> Iterator[np.ndarray | None]:
+        marked = [SPACE + t.replace(SPACE, _LITERAL_SPACE_MARK).replace(" ", SPACE) if t else "" for t in texts]
+        words = [self.words.findall(t) for t in marked]
+        if len(self.remembered) >= REMEMBERED_WORDS:
+            self.remembered.clear()
+        known = self.remembered
+        new = set().union(*words).difference(known)
+        long = {w for w in new if len(w) > LONG_WORD}
+        short = {w for w in new if len(w) <= SHORT_WORD}
+        known.update(self.search_words(list(short)))
+        known.update(self.search_words(list(new - long - short)))
+        for word in long:
+            known[word] = b"".join(array("i", final).tobytes() for final in self.search(word))
+        for text, parts in zip(texts, words, strict=True):
+            yield None if text is None else np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype=np.int32)
+        for word in long:
+            del known[word]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
-    def search_word(self, word: str) -> list[int]:
-        """The best path of a word that is short enough to be one window."""
-        size, lengths = len(word), self.lengths
-        best, back, at = [0.0] + [-math.inf] * size, [-1] * (size + 1), 0
-        for char in word:
-            here, end, node = best[at], at + 1, self.tree.get(char)
-            if node is None or "" not in node:
-                if here + self.unknown_score > best[end]:
-                    best[end], back[end] = here + self.unknown_score, -1
-            while node is not None:
-                found = node.get("")
-                if found is not None and here + found[0] > best[end]:
-                    best[end], back[end] = here + found[0], found[1]
-                if end == size:
-                    break
-                node = node.get(word[end])
-                end += 1
-            at += 1
-        out, end = [], size
-        while end > 0:
-            piece = back[end]
-            if piece >= 0:
-                out.append(piece)
-                end -= lengths[piece]
-            else:
-                end -= 1
-                out.extend(self._byte_ids(word[end]))
-        return out[::-1]
+    def search_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with the ids of its best path; for words short enough to be one window.
+
+        All words advance together, one character at a time, longest words first.
+        """
+        if not words:
+            return
+        words.sort(key=len, reverse=True)
+        sizes, width = np.array([len(w) for w in words]), len(words[0])
+        chars = np.frombuffer("".join(w.ljust(width, "\0") for w in words).encode("utf-32-le", "surrogatepass"),
+                              dtype=np.uint32).reshape(-1, width).T.astype(np.int64, order="C")
+        best = np.full((width + 1, len(words)), -np.inf)  # by character, then by word
+        best[0] = 0
+        back = np.full(best.shape, -1, dtype=np.int32)
+        for at in range(width):
+            rows = np.arange(np.count_nonzero(sizes > at))
+            node, end = np.zeros(len(rows), dtype=np.int64), at
+            while len(rows):
+                key = node << 21 | chars[end][rows]
+                place = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+                goes_on, end = self.steps[place] == key, end + 1
+                node = np.where(goes_on, self.step_to[place], 0)
+                score, piece = self.node_score[node], self.node_piece[node]
+                if end == at + 1:
+                    score = np.where(piece < 0, self.unknown_score, score)
+                score = best[at][rows] + score
+                better = score > best[end][rows]
+                best[end][rows[better]], back[end][rows[better]] = score[better], piece[better]
+                goes_on &= sizes[rows] > end
+                rows, node = rows[goes_on], node[goes_on]
+        #: the piece that ends at each character on the best path; -2 for a character without a piece
+        path, rows, ends = np.full((len(words), width), -1, dtype=np.int32), np.arange(len(words)), sizes
+        while len(rows):
+            piece = back[ends, rows]
+            path[rows, ends - 1] = np.where(piece < 0, -2, piece)
+            ends = ends - self.lengths[piece]
+            rows, ends = rows[ends > 0], ends[ends > 0]
+        ids = path[path >= 0].tobytes()
+        stops = np.cumsum(np.count_nonzero(path >= 0, axis=1)) * 4
+        start = 0
+        for word, stop, spelled, row in zip(words, stops.tolist(), (path == -2).any(axis=1).tolist(), path):
+            yield word, self._spelled(word, row.tolist()) if spelled else ids[start:stop]
+            start = stop
+
+    def _spelled(self, word: str, path: list[int]) -> bytes:
+        """The ids of a path with characters that have no piece."""
+        out = array("i")
+        for char, piece in zip(word, path):
+            out.extend([piece] if piece >= 0 else self._byte_ids(char)[::-1] if piece == -2 else [])
+        return out.tobytes()
 
     def search(self, text: str) -> Iterator[list[int]]:
         """Yield the ids of the best path, each time a stretch of it has become final."""
@@ -224,7 +273,7 @@ def encode_pieces(text: Column | str, model_proto: bytes) -> Column:
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         known = vocabulary(model_proto)
-        return pd.Series([None if t is None else known.encode(t) for t in texts], dtype=object)
+        return pd.Series(list(known.encode_all(texts)), dtype=object)
     return encode(text)
 
 

@@ -46,10 +46,10 @@ def token_sequences(documents: DataFrame, model_proto: bytes, length: int) -> Da
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, number = TaskContext.get().partitionId(), 0
-        encode = vocabulary(model_proto).encode
+        encode = vocabulary(model_proto).encode_all
         left, owners = np.zeros(0, dtype=np.uint16), np.zeros(0, dtype=np.int64)
         for pdf in batches:
-            texts = [np.append(encode(t), END_OF_TEXT).astype(np.uint16) for t in pdf["text"]]
+            texts = [np.append(ids, END_OF_TEXT).astype(np.uint16) for ids in encode(pdf["text"])]
             left = np.concatenate([left, *texts])
             owners = np.concatenate([owners, np.repeat(pdf["doc_id"].to_numpy(), [len(t) for t in texts])])
             full = len(left) // length
