@@ -64,7 +64,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit(documents: DataFrame, labels: DataFrame, curve_rows: int = 20_000, discount: float = 3.0,
-        rarest: float = 1e-4, strength: float = 1.0) -> ToxicityModel:
+        rarest: float = 1e-3, strength: float = 1.0) -> ToxicityModel:
     """Learn from all labelled ``documents`` outside the held-out fifth.
 
     Three quarters of the texts give the counts. The logistic curve, which has
