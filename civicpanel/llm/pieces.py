@@ -138,13 +138,13 @@ class PieceVocabulary:
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
-    def search_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    def search_words(self, words: list[str]) -> dict[str, bytes]:
         """Each word with the ids of its best path; for words short enough to be one window.
 
         All words advance together, one character at a time, longest words first.
         """
         if not words:
-            return
+            return {}
         words.sort(key=len, reverse=True)
         sizes, width = np.array([len(w) for w in words]), len(words[0])
         chars = np.frombuffer("".join(w.ljust(width, "\0") for w in words).encode("utf-32-le", "surrogatepass"),
@@ -175,12 +175,12 @@ class PieceVocabulary:
             path[rows, ends - 1] = np.where(piece < 0, -2, piece)
             ends = ends - self.lengths[piece]
             rows, ends = rows[ends > 0], ends[ends > 0]
-        ids = path[path >= 0].tobytes()
-        stops = np.cumsum(np.count_nonzero(path >= 0, axis=1)) * 4
-        start = 0
-        for word, stop, spelled, row in zip(words, stops.tolist(), (path == -2).any(axis=1).tolist(), path):
-            yield word, self._spelled(word, row.tolist()) if spelled else ids[start:stop]
-            start = stop
+        known = path >= 0
+        ids, stops = path[known].tobytes(), (np.cumsum(np.count_nonzero(known, axis=1)) * 4).tolist()
+        found = dict(zip(words, map(ids.__getitem__, map(slice, [0, *stops], stops))))
+        for row in np.flatnonzero((path == -2).any(axis=1)).tolist():
+            found[words[row]] = self._spelled(words[row], path[row].tolist())
+        return found
 
     def _spelled(self, word: str, path: list[int]) -> bytes:
         """The ids of a path with characters that have no piece."""

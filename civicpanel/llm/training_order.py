@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -24,7 +25,9 @@ from civicpanel.operators.joins import checked_broadcast
 
 SEQUENCES = "part int, number long, n_tokens int, doc_ids array<long>, ids binary"
 PLACED = "slot long, shard long, position long, n_tokens int, doc_ids array<long>"
-END_OF_TEXT = 2
+END_OF_TEXT = np.array([2], dtype=np.uint16)
+#: packs the ids of each sequence once, for the stored table and the shuffle alike
+CODEC = pa.Codec("zstd", compression_level=3)
 
 
 def _files(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -43,31 +46,39 @@ def token_sequences(documents: DataFrame, model_proto: bytes, length: int) -> Da
 
     The last sequence of a partition is filled up with zeros; ``n_tokens``
     counts the others. Null texts are left out; an empty text is its end mark.
+    ``ids`` holds the sequence's 16-bit ids, compressed.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, number = TaskContext.get().partitionId(), 0
         encode = vocabulary(model_proto).encode_all
-        left, owners = np.zeros(0, dtype=np.uint16), np.zeros(0, dtype=np.int64)
+        # ids not yet given out, the documents they are from, and where each document ends among them
+        left, owners, ends = np.zeros(0, dtype=np.uint16), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         for pdf in batches:
-            texts = [np.append(ids, END_OF_TEXT).astype(np.uint16) for ids in encode(pdf["text"])]
-            left = np.concatenate([left, *texts])
-            owners = np.concatenate([owners, np.repeat(pdf["doc_id"].to_numpy(), [len(t) for t in texts])])
+            texts = list(encode(pdf["text"]))
+            owners = np.append(owners, pdf["doc_id"])
+            ends = np.append(ends, len(left) + np.cumsum([len(ids) + 1 for ids in texts], dtype=np.int64))
+            left = np.concatenate([left, *(piece for ids in texts for piece in (ids, END_OF_TEXT))],
+                                  dtype=np.uint16, casting="unsafe")
             full = len(left) // length
-            yield _sequences(left, owners, full, length, part, number)
-            left, owners, number = left[full * length:], owners[full * length:], number + full
+            yield _sequences(left, owners, ends, full, length, part, number)
+            left, number, still_open = left[full * length:], number + full, ends > full * length
+            owners, ends = owners[still_open], ends[still_open] - full * length
         if len(left):
-            yield _sequences(left, owners, 1, length, part, number)
+            yield _sequences(left, owners, ends, 1, length, part, number)
 
     return (documents.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
             .mapInPandas(pack, SEQUENCES))
 
 
-def _sequences(ids: np.ndarray, owners: np.ndarray, n: int, length: int, part: int, number: int) -> pd.DataFrame:
-    cuts = [slice(i * length, (i + 1) * length) for i in range(n)]
+def _sequences(ids: np.ndarray, owners: np.ndarray, ends: np.ndarray, n: int, length: int, part: int,
+               number: int) -> pd.DataFrame:
+    cuts = [ids[i * length:(i + 1) * length] for i in range(n)]
+    starts = np.arange(n) * length
+    first, last = np.searchsorted(ends, starts, "right"), np.searchsorted(ends, starts + length, "left") + 1
     return pd.DataFrame({
-        "part": part, "number": np.arange(number, number + n), "n_tokens": [len(ids[c]) for c in cuts],
-        "doc_ids": [pd.unique(owners[c]) for c in cuts],
-        "ids": [ids[c].tobytes().ljust(2 * length, b"\0") for c in cuts]})
+        "part": part, "number": np.arange(number, number + n), "n_tokens": [len(c) for c in cuts],
+        "doc_ids": [pd.unique(owners[a:b]) for a, b in zip(first, last)],
+        "ids": [CODEC.compress(c.tobytes().ljust(2 * length, b"\0"), asbytes=True) for c in cuts]})
 
 
 def write_in_training_order(documents: DataFrame, path: str, model_proto: bytes, key: str, length: int = 2048,
@@ -83,7 +94,7 @@ def write_in_training_order(documents: DataFrame, path: str, model_proto: bytes,
     """
     spark = documents.sparkSession
     stored = f"{path}/sequences"
-    token_sequences(documents, model_proto, length).write.option("compression", "zstd").parquet(stored)
+    token_sequences(documents, model_proto, length).write.parquet(stored)
     sequences = spark.read.schema(SEQUENCES).parquet(stored)
     parts = sequences.groupBy("part").agg(F.count("*").alias("n"))
     total = parts.agg(F.sum("n")).first()[0] or 0
@@ -120,7 +131,7 @@ def _write_shards(batches: Iterator[pd.DataFrame], path: str, stride: int,
             if shard != current:
                 finish()
                 current, out = shard, files.open_output_stream(f"{folder}/.{attempt}-{shard_name(shard)}")
-            out.write(b"".join(rows["ids"]))
+            out.write(b"".join(CODEC.decompress(ids, stride, asbytes=True) for ids in rows["ids"]))
         yield pdf.assign(position=pdf["slot"] % shard_sequences * stride)[
             ["slot", "shard", "position", "n_tokens", "doc_ids"]]
     finish()
