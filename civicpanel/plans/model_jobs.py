@@ -296,6 +296,22 @@ def tree_shap_values(spark: SparkSession, folder: str) -> DataFrame:
     return sinks_replace(phi, table_path(spark, "person_tree_shap"))
 
 
+def person_attribution_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean absolute attribution of each feature of the saved person model, per town and, with no town, per county."""
+    from civicpanel.plans import person_model as pm
+    model, _ = person_model(spark, folder)
+    phi = pm.attributions(spark, model, _person_rows(spark, folder), table_path(spark, "_models/person_gbt_areas"),
+                          ids=["county", "town"])
+    return attribution_by_area(phi)
+
+
+def attribution_by_area(phi: DataFrame) -> DataFrame:
+    """``(county, town, feature, n, mean_abs_phi)`` from one row per person and feature."""
+    towns = phi.groupBy("county", "town", "feature").agg(F.count("*").alias("n"), F.sum(F.abs("phi")).alias("total"))
+    return (towns.groupingSets([["county", "town", "feature"], ["county", "feature"]], "county", "town", "feature")
+            .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_abs_phi")))
+
+
 def sinks_replace(df: DataFrame, path: str) -> DataFrame:
     from civicpanel.sources import sinks
     return sinks.replace_table(df, path)

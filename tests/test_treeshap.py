@@ -1,7 +1,40 @@
+from itertools import combinations
+from math import factorial
+
 import numpy as np
 import pytest
 
-from civicpanel.operators.treeshap import Tree, brute_force_shap, tree_shap
+from civicpanel.operators.treeshap import Tree, add_attributions, leaves
+
+
+def tree_shap(tree, xs):
+    phi = np.zeros(xs.shape)
+    for leaf in leaves(tree):
+        add_attributions(leaf, xs, phi)
+    return phi
+
+
+def brute_force_shap(tree: Tree, x: np.ndarray, n_features: int) -> np.ndarray:
+    """Shapley values by enumerating coalitions."""
+    def value(coalition):
+        def walk(j):
+            if tree.left[j] < 0:
+                return tree.value[j]
+            f = tree.feature[j]
+            if f in coalition:
+                return walk(tree.left[j] if x[f] <= tree.threshold[j] else tree.right[j])
+            l, r = tree.left[j], tree.right[j]
+            return (tree.cover[l] * walk(l) + tree.cover[r] * walk(r)) / tree.cover[j]
+        return walk(0)
+
+    phi = np.zeros(n_features)
+    for i in range(n_features):
+        others = [f for f in range(n_features) if f != i]
+        for size in range(len(others) + 1):
+            w = factorial(size) * factorial(n_features - size - 1) / factorial(n_features)
+            for s in combinations(others, size):
+                phi[i] += w * (value(set(s) | {i}) - value(set(s)))
+    return phi
 
 
 def random_tree(rng, depth, n_features):
@@ -32,17 +65,16 @@ def test_tree_shap_equals_brute_force(seed):
     rng = np.random.default_rng(seed)
     n = 5
     tree = random_tree(rng, depth=4, n_features=n)
-    x = rng.normal(size=n)
-    phi = np.zeros(n)
-    tree_shap(tree, x, phi)
-    assert np.allclose(phi, brute_force_shap(tree, x, n), atol=1e-9)
-    assert tree.expected() + phi.sum() == pytest.approx(tree.predict(x), abs=1e-9)
+    xs = rng.normal(size=(20, n))
+    xs[0, :] = tree.threshold[0]
+    for x, phi in zip(xs, tree_shap(tree, xs), strict=True):
+        assert np.allclose(phi, brute_force_shap(tree, x, n), atol=1e-9)
+        assert tree.expected() + phi.sum() == pytest.approx(tree.predict(x), abs=1e-9)
 
 
 def test_unused_feature_gets_zero():
     tree = Tree([1, -1, -1], [2, -1, -1], [0, -1, -1], [0.0, 0, 0], [0.0, 1.0, 3.0], [4.0, 1.0, 3.0])
-    phi = np.zeros(3)
-    tree_shap(tree, np.array([1.0, 5.0, -2.0]), phi)
+    phi = tree_shap(tree, np.array([[1.0, 5.0, -2.0]]))[0]
     assert phi[1] == 0 and phi[2] == 0
     assert phi[0] == pytest.approx(3.0 - 2.5)
 
@@ -69,3 +101,13 @@ def test_mllib_gbt_attributions_add_to_log_odds(spark, tmp_path):
     log_odds = np.log(out["p"] / (1 - out["p"]))
     assert np.allclose(out["base"] + out["s"], log_odds, atol=1e-6)
     assert out["base"].nunique() == 1
+
+
+def test_attributions_by_area_keep_towns_of_one_name_apart(spark):
+    from civicpanel.plans.model_jobs import attribution_by_area
+
+    rows = [("A", "x", "age", 1.0), ("A", "x", "age", -3.0), ("A", "y", "age", 5.0), ("B", "x", "age", 0.0)]
+    found = attribution_by_area(spark.createDataFrame(rows, "county string, town string, feature string, phi double"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("A", "x", "age", 2, 2.0), ("A", "y", "age", 1, 5.0), ("A", None, "age", 3, 3.0),
+        ("B", "x", "age", 1, 0.0), ("B", None, "age", 1, 0.0)}
