@@ -56,8 +56,8 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Probability of being toxic for every document, learned outside the held-out fifth."""
     documents = _texts(spark, tables)
     model = toxicity.fit(documents, spark.read.parquet(f"{tables}/labels.parquet"))
-    return (documents.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
-                             toxicity.toxicity_score("text", model).alias("score"))
+    return (toxicity.with_toxicity(documents, model)
+            .select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score")
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 

@@ -12,10 +12,7 @@ two numbers into a probability.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,37 +22,23 @@ from pyspark.sql import functions as F
 from civicpanel.operators.joins import checked_broadcast
 from civicpanel.storage import cut_lineage
 
-WORDS = re.compile(r"[^\W\d_]+")
-COUNTS = "before string, word string, toxic double, ordinary double"
+NO_WORD = r"[^\p{L}\p{Nl}\p{No}]+"
 BROADCAST_ROWS = 1_000_000
-HELD_COUNTS = 400_000
+BROADCAST_COUNTS = 3_000_000
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios of words and of words after a given word, and the logistic curve."""
+    """Tables of what words and pairs of words tell, and the logistic curve.
 
-    words: dict[str, float] = field(default_factory=dict)
-    pairs: dict[tuple[str, str], float] = field(default_factory=dict)
-    curve: tuple[float, float, float] = (-1.0, 0.0, 0.0)
+    ``words (word, ratio)`` holds log-likelihood ratios, ``pairs (pair, toxic,
+    ordinary)`` discounted shares of texts; both have hashes for keys. Without
+    tables, no text has any evidence.
+    """
 
-    def evidence(self, text: str | None) -> tuple[float, float]:
-        """Mean ratio per word, and the largest of a single word; zeros for a text without words."""
-        found = WORDS.findall((text or "").lower())
-        if not found:
-            return 0.0, 0.0
-        ratios = [self.words.get(w, 0.0) for w in found]
-        if self.pairs:
-            pairs = self.pairs
-            for at, pair in enumerate(zip(found, found[1:]), 1):
-                if pair in pairs:
-                    ratios[at] = pairs[pair]
-        return sum(ratios) / len(ratios), max(ratios)
-
-    def score(self, text: str | None) -> float:
-        mean, peak = self.evidence(text)
-        bias, a, b = self.curve
-        return float(1 / (1 + np.exp(-np.clip(bias + a * mean + b * peak, -40, 40))))
+    words: DataFrame | None = None
+    pairs: DataFrame | None = None
+    curve: tuple[float, float, float] = (-1.0, 0.0, 0.0)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -64,17 +47,16 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit(documents: DataFrame, labels: DataFrame, curve_rows: int = 20_000, discount: float = 3.0,
-        rarest: float = 1e-3, strength: float = 1.0) -> ToxicityModel:
+        strength: float = 1.0) -> ToxicityModel:
     """Learn from all labelled ``documents`` outside the held-out fifth.
 
     Three quarters of the texts give the counts. The logistic curve, which has
     three numbers, is fitted on about ``curve_rows`` of the others, chosen by a
     hash. Equal texts count once. A document with several labels is toxic if
-    one says so; null labels and ids are ignored. Expressions that neither
-    ``discount`` texts nor a share of ``rarest`` of one class's texts hold tell
-    nothing; this bounds the model by the mean length of a text, whatever the
-    number of texts. Without any toxic or any ordinary text, the model gives
-    every text its prior.
+    one says so; null labels and ids are ignored. Every expression that more
+    than ``discount`` texts of one class hold is part of the model, which grows
+    with the texts and therefore stays in tables. Without any toxic or any
+    ordinary text, the model gives every text its prior.
     """
     known = (labels.filter("doc_id is not null and toxic is not null")
              .filter(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -89,21 +71,10 @@ def fit(documents: DataFrame, labels: DataFrame, curve_rows: int = 20_000, disco
     rows = {r["curve"]: r for r in sizes}
     model = ToxicityModel()
     if False in rows and 0 < rows[False]["toxic"] < rows[False]["n"]:
-        counts = _labelled(texts, first.filter(part != 0)).mapInPandas(_count, COUNTS).groupBy("before", "word").agg(
-            F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        toxic_least = max(discount, rarest * rows[False]["toxic"])
-        ordinary_least = max(discount, rarest * (rows[False]["n"] - rows[False]["toxic"]))
-        frequent = (F.col("toxic") > toxic_least) | (F.col("ordinary") > ordinary_least)
-        counts = cut_lineage(counts.filter(F.col("before").isNull() | frequent))
-        totals = counts.filter("before is null").agg(
-            F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
-            F.sum(F.least("toxic", F.lit(discount)) + F.least("ordinary", F.lit(discount))).alias("freed")).first()
-        if totals["toxic"] and totals["ordinary"]:
-            _set_ratios(model, counts.filter(frequent).toPandas(), totals, discount)
+        _set_tables(model, _count(_labelled(texts, first.filter(part != 0)), discount), discount)
     share = min(1.0, curve_rows / max(1, rows[True]["n"] if True in rows else 0))
     drawn = first.filter(part == 0).filter(F.pmod(F.xxhash64("h"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    curve = _labelled(texts, drawn).dropDuplicates(["h"]).select("toxic", "text").mapInPandas(
-        lambda batches: _evidence(batches, model), "toxic int, mean double, peak double").toPandas()
+    curve = drawn.select("h", "toxic").join(_evidence(_labelled(texts, drawn), model), "h", "left").fillna(0.0).toPandas()
     model.curve = _fit_curve(curve, strength)
     return model
 
@@ -113,51 +84,69 @@ def _labelled(texts: DataFrame, first: DataFrame) -> DataFrame:
     return texts.join(checked_broadcast(first, BROADCAST_ROWS), ["doc_id", "h"])
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many texts each word, and each word after another, occurs; ``n`` repeated rows count as one."""
-    both = [Counter(), Counter()]
-    for pdf in batches:
-        for toxic, text, n in zip(pdf["toxic"], pdf["text"], pdf["n"], strict=True):
-            found = WORDS.findall((text or "").lower())
-            counts, held = both[int(toxic > 0)], {(None, w) for w in found} | set(zip(found, found[1:]))
-            if n == 1:
-                counts.update(held)
-            else:
-                counts.update(dict.fromkeys(held, 1 / n))
-            if len(both[0]) + len(both[1]) > HELD_COUNTS:
-                yield _count_rows(*both)
-                both = [Counter(), Counter()]
-    yield _count_rows(*both)
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), NO_WORD), "")
+
+
+def _with_before(words: Column) -> Column:
+    """``(before, word)`` for every place; one more at the end has no word."""
+    return F.arrays_zip(F.concat(F.array(F.lit(None).cast("string")), words).alias("before"), words.alias("word"))
+
 
+def _word_key(word: Column) -> Column:
+    """Even, where keys of pairs are odd."""
+    return F.xxhash64(word).bitwiseAND(F.lit(-2))
 
-def _count_rows(ordinary: Counter, toxic: Counter) -> pd.DataFrame:
-    keys = list(toxic.keys() | ordinary.keys())
-    return pd.DataFrame({"before": [k[0] for k in keys], "word": [k[1] for k in keys],
-                         "toxic": [float(toxic[k]) for k in keys], "ordinary": [float(ordinary[k]) for k in keys]})
 
+def _pair_key(before: Column, word: Column) -> Column:
+    return F.xxhash64(before, word).bitwiseOR(F.lit(1))
 
-def _set_ratios(model: ToxicityModel, frequent: pd.DataFrame, totals: dict, discount: float,
-                backoff: float = 50.0) -> None:
+
+def _count(labelled: DataFrame, discount: float) -> DataFrame:
+    """In how many texts of each class each word and frequent pair occurs; ``n`` repeated rows count as one."""
+    pairs = F.filter(_with_before(F.col("words")), lambda p: p["before"].isNotNull() & p["word"].isNotNull())
+    keys = F.array_distinct(F.concat(F.transform("words", _word_key),
+                                     F.transform(pairs, lambda p: _pair_key(p["before"], p["word"]))))
+    held = (labelled.select("toxic", "n", _words(F.col("text")).alias("words"))
+            .select((F.col("toxic") > 0).alias("is_toxic"), (1 / F.col("n")).alias("part"), F.explode(keys).alias("key")))
+    counts = held.groupBy("key").agg(F.sum(F.when(F.col("is_toxic"), F.col("part")).otherwise(0.0)).alias("toxic"),
+                                     F.sum(F.when(F.col("is_toxic"), 0.0).otherwise(F.col("part"))).alias("ordinary"))
+    return cut_lineage(counts.filter((F.col("key") % 2 == 0) | (F.greatest("toxic", "ordinary") > discount)))
+
+
+def _set_tables(model: ToxicityModel, counts: DataFrame, discount: float, backoff: float = 50.0) -> None:
     """Ratios of words over the shared counts, and of pairs over ``backoff`` texts that share like the word."""
+    single = counts.filter("key % 2 = 0")
+    totals = single.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.sum(
+        F.least("toxic", F.lit(discount)) + F.least("ordinary", F.lit(discount))).alias("freed")).first()
     toxic_total, ordinary_total = totals["toxic"], totals["ordinary"]
+    if not toxic_total or not ordinary_total:
+        return
     everything = toxic_total + ordinary_total
-    freed = totals["freed"] / everything
-    single = frequent[frequent["before"].isna()]
-    shared = freed * (single["toxic"] + single["ordinary"]) / everything
-    toxic = (single["toxic"] - discount).clip(lower=0) / toxic_total + shared
-    ordinary = (single["ordinary"] - discount).clip(lower=0) / ordinary_total + shared
-    model.words = dict(zip(single["word"], np.log(toxic / ordinary), strict=True))
-    for before, word, t, o in frequent[frequent["before"].notna()].itertuples(index=False):
-        like_word = 1 / (1 + np.exp(-model.words[word]))
-        toxic = max(t - discount, 0) + backoff * like_word
-        ordinary = max(o - discount, 0) * toxic_total / ordinary_total + backoff * (1 - like_word)
-        model.pairs[before, word] = float(np.log(toxic / ordinary))
-
-
-def _evidence(batches: Iterator[pd.DataFrame], model: ToxicityModel) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        found = np.array([model.evidence(t) for t in pdf["text"]]).reshape(-1, 2)
-        yield pd.DataFrame({"toxic": pdf["toxic"].to_numpy(), "mean": found[:, 0], "peak": found[:, 1]})
+    shared = (F.col("toxic") + F.col("ordinary")) * (totals["freed"] / everything ** 2)
+    toxic, ordinary = (F.greatest(F.col(c) - discount, F.lit(0.0)) for c in ("toxic", "ordinary"))
+    model.words = single.filter(F.greatest("toxic", "ordinary") > discount).select(
+        F.col("key").alias("word"),
+        F.log((toxic / toxic_total + shared) / (ordinary / ordinary_total + shared)).alias("ratio"))
+    model.pairs = counts.filter("key % 2 != 0").select(
+        F.col("key").alias("pair"), (toxic / backoff).alias("toxic"),
+        (ordinary * (toxic_total / ordinary_total / backoff)).alias("ordinary"))
+
+
+def _evidence(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``(h, mean, peak)``: mean ratio per word and the largest of a single word, for each text with words."""
+    places = (texts.select("h", _words(F.col("text")).alias("words"))
+              .select("h", F.explode(_with_before(F.col("words"))).alias("at")).filter("at.word is not null")
+              .select("h", _word_key(F.col("at.word")).alias("word"),
+                      _pair_key(F.col("at.before"), F.col("at.word")).alias("pair")))
+    if model.words is None or model.pairs is None:
+        return places.groupBy("h").agg(F.lit(0.0).alias("mean"), F.lit(0.0).alias("peak"))
+    like_word = 1 / (1 + F.exp(-F.col("ratio")))
+    of_pair = F.log((F.col("toxic") + like_word) / (F.col("ordinary") + 1 - like_word))
+    ratio = F.coalesce(of_pair, "ratio", F.lit(0.0))
+    return (places.join(checked_broadcast(model.words, BROADCAST_COUNTS), "word", "left")
+            .join(checked_broadcast(model.pairs, BROADCAST_COUNTS), "pair", "left")
+            .groupBy("h").agg(F.avg(ratio).alias("mean"), F.max(ratio).alias("peak")))
 
 
 def _fit_curve(rows: pd.DataFrame, strength: float) -> tuple[float, float, float]:
@@ -174,9 +163,12 @@ def _fit_curve(rows: pd.DataFrame, strength: float) -> tuple[float, float, float
     return tuple(w) if len(rows) else (-1.0, 0.0, 0.0)
 
 
-def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """``double``: the probability that a text is toxic; null and empty texts get that of no evidence."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.score(t) for t in texts], dtype=float)
-    return score(text)
+def with_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
+    """Add the probability that ``text`` is toxic; null and empty texts get that of no evidence."""
+    found = cut_lineage(_evidence(documents.select("text", F.xxhash64("text").alias("h")), model))
+    found = found.select(F.col("h").alias("_text_key"), F.col("mean").alias("_mean"), F.col("peak").alias("_peak"))
+    bias, a, b = map(float, model.curve)
+    sum_ = bias + a * F.coalesce("_mean", F.lit(0.0)) + b * F.coalesce("_peak", F.lit(0.0))
+    return (documents.withColumn("_text_key", F.xxhash64("text"))
+            .join(checked_broadcast(found, BROADCAST_ROWS), "_text_key", "left")
+            .select(*documents.columns, (1 / (1 + F.exp(-sum_))).alias(name)))
