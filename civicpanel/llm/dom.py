@@ -9,6 +9,8 @@ import numpy as np
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SILENT = frozenset("head script style template noscript svg canvas iframe object textarea select button".split())
+#: a start tag of any other kind ends an open head, as its end tag may be left out
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var".split())
 CELLS = frozenset(("td", "th"))
@@ -60,9 +62,15 @@ class PageTree(HTMLParser):
                 break
         return 0
 
+    def _end_head(self) -> None:
+        if self.tags[self.open[-1]] == "head":
+            self._leave(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "html":
             return
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in ("br", "td", "th"):
             self.pieces.append((self.open[-1], self.block, " "))
         elif tag not in INLINE:
@@ -91,6 +99,8 @@ class PageTree(HTMLParser):
             self._leave(place)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.silent:
             self.pieces.append((self.open[-1], self.block, data))
 
