@@ -20,13 +20,22 @@ from civicpanel.llm.feistel import permute, permute_digits
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]++@(?:[\w-]+\.)+[A-Za-z]{2,}")
 ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
-NUMBER = re.compile(r"(?<![\w@.,-])(?:\+|\()?\d[\d ().:/-]*\d(?![\w@])")
+NUMBER = re.compile(r"(?<![\w@])(?<!\d[.-])(?:\+|\()?\d[\d ().:/-]*\d(?![\w@])")
 ADDRESS = re.compile(r"(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})")
 DATES = (("%Y-%m-%d", re.compile(r"\d{4}-\d{2}-\d{2}")), ("%d.%m.%Y", re.compile(r"\d{2}\.\d{2}\.\d{4}")),
          ("%m/%d/%Y", re.compile(r"\d{2}/\d{2}/\d{4}")), ("%Y/%m/%d", re.compile(r"\d{4}/\d{2}/\d{2}")))
 PHONE = re.compile(r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}"
                    r"|\d{3}[.-]\d{3}[.-]\d{4}")
 SOCIAL = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}")
+#: what may stand in a row of numbers, each with its own end; a phone number stops before another kind
+_DATE = "|".join(pattern.pattern for _, pattern in DATES)
+_CARD = r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}|\d{13,19}"
+_OTHER = rf"(?! (?:{_DATE}|\d{{1,3}}(?:\.\d{{1,3}}){{3}}|\d{{4}}(?: \d{{4}}){{3}}|\d{{13,19}})(?!\d))"
+IN_ROW = (*(re.compile(rf"(?:{form})(?!\d|\.\d)") for form in (_CARD, _DATE, ADDRESS.pattern)),
+          re.compile(rf"(?:{SOCIAL.pattern})(?!\d|[.-]\d)"),
+          re.compile(r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d|[.-]\d)"),
+          re.compile(rf"(?:{PHONE.pattern.replace('(?:[ .-]?', f'(?:{_OTHER}[ .-]?')})(?!\d|[.-]\d)"))
+ROW_START = re.compile(r"(?<!\d)(?:\+|\()?\d")
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 KINDS = ("email", "account", "card", "phone", "social", "address", "date")
 
@@ -127,19 +136,24 @@ def pseudonymize(text: str, key: str) -> tuple[str, dict[str, int]]:
         if len(m[0]) < 7:
             return m[0]
         new = _number(m[0], key)
-        if new is None and not m[0].isdigit():  # neighbours written side by side are tried one by one
-            return re.sub(rf"{PHONE.pattern}|[+(]?\d\S*(?<=\d)", lambda part: _single(part, m[0]), m[0])
         if new is None:
-            return m[0]
+            return m[0] if m[0].isdigit() else row(m[0])
         counts[new[0]] += 1
         return new[1]
 
-    def _single(part: re.Match, whole: str) -> str:
-        new = _number(part[0], key) if part[0] != whole and len(part[0]) > 6 else None
-        if new is None:
-            return part[0]
-        counts[new[0]] += 1
-        return new[1]
+    def row(numbers: str) -> str:
+        """Numbers side by side, each replaced on its own."""
+        parts, at = [], 0
+        for start in (m.start() for m in ROW_START.finditer(numbers)):
+            if start < at or (start > at + 1 or not at) and re.search(r"\d[.-]$", numbers[max(0, start - 2):start]):
+                continue
+            for form in IN_ROW:
+                if (m := form.match(numbers, start)) and (new := _number(m[0], key)):
+                    counts[new[0]] += 1
+                    parts += [numbers[at:start], new[1]]
+                    at = m.end()
+                    break
+        return "".join([*parts, numbers[at:]])
 
     if "@" in text:
         text = EMAIL.sub(email, text)
