@@ -7,9 +7,10 @@ beside them and the file around them. It then tags every token as the begin of
 a secret, inside one, or outside, and the best tag sequence adds secrets that no pattern
 describes, such as bearer tokens. Patterns' findings always stay.
 
-Only tokens with a digit and at least eight characters can be secrets here. All
-others are outside by definition, so the best sequence of a whole text falls
-apart into short runs of such tokens, each decoded on its own.
+Tokens with a digit and at least eight characters can be secrets anywhere, all
+others only right after a word such as "password" or "bearer" or after a sign
+of assignment. The rest is outside by definition, so the best sequence of a
+whole text falls apart into short runs of such tokens, each decoded on its own.
 """
 
 from __future__ import annotations
@@ -32,10 +33,22 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"(?<!\S)[^\s\d]*+\d\S*+")
 CORE = re.compile(r"[A-Za-z0-9+/_=-][^\s\"'`<>()\[\]{},;]*")
 CUE = re.compile(r"pass|secret|token|key|auth|bearer|credential|pwd|private", re.IGNORECASE)
+#: what stands right before a value: a cue word, a sign of assignment, or both
+HINT = re.compile(r"""(?:(?:pass|secret|token|key|auth|bearer|credential|pwd|private)[\w-]*+["']?|(?=[:=]))"""
+                  r"""(?:\x20*+[:=]\x20*+|\x20++)["']?(?=[A-Za-z0-9+/_=-])""", re.IGNORECASE)
+NAMED = re.compile(r"""(?:pass(?:w|phrase|code|\b)|secret|token|(?:api|access|private)[_-]?key|bearer|credential|pwd)[\w-]*["']?\s*[:=]\s*["']?$"""
+                   r"""|[:=]\s*["']?bearer\s+$""", re.IGNORECASE)
 #: forms with digits that are no secrets, shown to the tagger beside the sampled texts
 ORDINARY = """2024-01-01T10:00:00 2019-11-30 12:30:45.123 v1.20.3-beta2 https://example.com/a1/b2c3 room12345678
 1234567890 192.168.100.200 a.b7@mail8.example.com +15554443333 chapter12.section4 ISBN978-3-16-148410 covid-19-related
 1,234,567.89 2021/12/24T00:00Z mp3-player2000 28-year-old page123-page145 2020-2021-season""".split()
+#: values after cue words and signs, made up: ordinary ones, and secrets without digits or of few characters
+ORDINARY_VALUES = ("the secret garden", "a key point", "pass through", "the author wrote", "private school", "Note: this",
+                   "Subject: meeting", "a token gesture", "color=blue", "name: Anderson", "passengers arrived",
+                   "authorities responsible", "type = string", "at 10:30", "width=100", "key considerations",
+                   "location: Constantinople", "secret organisation", "bearer of", "key: name", "see https://example.com/about")
+SECRET_VALUES = ("pwd: openthegates", "password = letmein", "passphrase: mellonfriend", "secret: xkqz", "pwd=ab12",
+                 "Authorization: Bearer qwertyuiopasdfgh", "auth: bearer QmxhYmxhYmxhYmxh", "token: abcdefGHIJKL")
 BEGIN, INSIDE, OUTSIDE = range(3)
 MIN_LENGTH = 8
 
@@ -62,7 +75,7 @@ FEATURES = ("bias", "length 8", "length 12", "length 16", "length 24", "length 4
             "lower and digits", "upper and digits", "mixed case and digits", "address sign", "dots between digits",
             "web address", "word characters only", "few changes", "some changes", "many changes", "mostly digits",
             "cue before", "sign before", "cue after", "cue inside", "joined to the one before",
-            "file with many such tokens", "file with private key")
+            "file with many such tokens", "file with private key", "no digits", "length below 8", "named right before")
 
 
 def _features(text: str, start: int, end: int, joined: bool, dense: bool, private: bool) -> list[int]:
@@ -78,7 +91,8 @@ def _features(text: str, start: int, end: int, joined: bool, dense: bool, privat
            lower and upper, "@" in token, bool(re.search(r"\d\.\d", token)), "://" in token or token[:4] == "www.",
            token.replace("_", "").replace("-", "").isalnum(), changes < 2, 2 <= changes < 5, changes >= 5,
            digits * 4 > 3 * size, bool(CUE.search(before)), before[-1:] in "=:" and before != "",
-           bool(CUE.match(after)), bool(CUE.search(token)), joined, dense, private)
+           bool(CUE.match(after)), bool(CUE.search(token)), joined, dense, private,
+           not digits, size < MIN_LENGTH, bool(NAMED.search(text, max(0, start - 40), start)))
     return [i for i, h in enumerate(has) if h]
 
 
@@ -91,6 +105,7 @@ def token_runs(text: str) -> Iterator[list[tuple[int, int, list[int]]]]:
             start = m.start() + core.start()
             found.append((start, start + len(word)))
     dense, private = len(found) * 200 > len(text), "PRIVATE KEY" in text
+    found = _with_hinted(text, found)
     run: list[tuple[int, int, list[int]]] = []
     for start, end in found:
         joined = bool(run) and text[run[-1][1]:start].strip() == ""
@@ -102,6 +117,20 @@ def token_runs(text: str) -> Iterator[list[tuple[int, int, list[int]]]]:
         yield run
 
 
+def _with_hinted(text: str, found: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``found`` and the other tokens that a cue word or a sign of assignment stands before, in order."""
+    hinted, at = [], 0
+    for m in HINT.finditer(text):
+        start = m.end()
+        end = start + len(CORE.match(text, start)[0].rstrip(".:!?"))
+        while at < len(found) and found[at][1] <= start:
+            at += 1
+        apart = at == len(found) or end <= found[at][0]
+        if end > start and apart and (not hinted or hinted[-1][1] <= start):
+            hinted.append((start, end))
+    return sorted(found + hinted) if hinted else found
+
+
 class SecretTagger:
     """A linear-chain random field over the tags begin, inside and outside."""
 
@@ -213,7 +242,12 @@ def learn_tagger(documents: DataFrame, sample_rows: int = 20_000) -> SecretTagge
     tags = [r["tags"] for r, n in zip(short, weight, strict=True) for _ in range(n)]
     if any(BEGIN in t for t in tags):
         ordinary = [[f for *_, f in run] for form in ORDINARY for run in token_runs(form)] * 20
+        ordinary += [[f for *_, f in run] for form in ORDINARY_VALUES for run in token_runs(form)] * 20
         runs, tags = runs + ordinary, tags + [[OUTSIDE] * len(run) for run in ordinary]
+        for form in SECRET_VALUES * 20:
+            for run in token_runs(form):
+                runs.append([f for *_, f in run])
+                tags.append([OUTSIDE] * (len(run) - 1) + [BEGIN if run[-1][1] == len(form) else OUTSIDE])
         return SecretTagger().fit(runs, tags)
     return SecretTagger().fit([], [])
 
