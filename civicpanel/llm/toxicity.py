@@ -50,9 +50,9 @@ def fit(documents: DataFrame, labels: DataFrame, curve_rows: int = 20_000, disco
         strength: float = 1.0) -> ToxicityModel:
     """Learn from all labelled ``documents`` outside the held-out fifth.
 
-    Three quarters of the texts give the counts. The logistic curve, which has
-    three numbers, is fitted on about ``curve_rows`` of the others, chosen by a
-    hash. Equal texts count once. A document with several labels is toxic if
+    The logistic curve, which has three numbers, is fitted on about
+    ``curve_rows`` texts chosen by a hash, at most a quarter; all others give the
+    counts. Equal texts count once. A document with several labels is toxic if
     one says so; null labels and ids are ignored. Every expression that more
     than ``discount`` texts of one class hold is part of the model, which grows
     with the texts and therefore stays in tables. Without any toxic or any
@@ -65,15 +65,15 @@ def fit(documents: DataFrame, labels: DataFrame, curve_rows: int = 20_000, disco
                         .agg(F.max("toxic").alias("toxic"), F.count("*").alias("n"))
                         .groupBy("h").agg(F.max("toxic").alias("toxic"), F.min(F.struct("doc_id", "n")).alias("x"))
                         .select("h", "toxic", "x.*"))
-    part = F.pmod("h", F.lit(4))
-    sizes = first.groupBy((part == 0).alias("curve")).agg(
+    share = min(0.25, curve_rows / max(1, first.count()))
+    for_curve = F.pmod(F.xxhash64("h"), F.lit(1 << 20)) < int(share * (1 << 20))
+    sizes = first.groupBy(for_curve.alias("curve")).agg(
         F.count("*").alias("n"), F.count(F.when(F.col("toxic") > 0, 1)).alias("toxic")).collect()
     rows = {r["curve"]: r for r in sizes}
     model = ToxicityModel()
     if False in rows and 0 < rows[False]["toxic"] < rows[False]["n"]:
-        _set_tables(model, _count(_labelled(texts, first.filter(part != 0)), discount), discount)
-    share = min(1.0, curve_rows / max(1, rows[True]["n"] if True in rows else 0))
-    drawn = first.filter(part == 0).filter(F.pmod(F.xxhash64("h"), F.lit(1 << 20)) < int(share * (1 << 20)))
+        _set_tables(model, _count(_labelled(texts, first.filter(~for_curve)), discount), discount)
+    drawn = first.filter(for_curve)
     curve = drawn.select("h", "toxic").join(_evidence(_labelled(texts, drawn), model), "h", "left").fillna(0.0).toPandas()
     model.curve = _fit_curve(curve, strength)
     return model
