@@ -80,7 +80,7 @@ class PageTree(HTMLParser):
         named = {tag}
         for name, value in attrs:
             if value and name in ("class", "id", "role", "itemprop"):
-                named.update(w.lower() for w in _WORD.findall(value[:200]))
+                named.update(w.lower() for w in _WORD.findall(value))
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.depths.append(len(self.open))
