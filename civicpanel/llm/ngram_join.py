@@ -1,10 +1,9 @@
-"""Similarity join of documents on word n-grams with a MinHash forest.
+"""Similarity join of documents on word n-grams with banded MinHash signatures.
 
 Each document's set of five-word shingles gets a MinHash signature, cut into
-one stretch per tree. Documents that share the beginning of a stretch stand
-next to each other in that tree's sorted prefixes. The shared beginning is
-shortened from the whole stretch until pairs at the threshold are found with
-the wanted probability. What a tree brings together is then compared exactly.
+bands of one length. The length follows from the threshold and the wanted
+probability of finding a pair at it. Documents that agree in a whole band are
+candidates, which are then compared exactly.
 
 Documents with the same shingles are one class and are compared once. Classes
 that trees connect form candidate groups; each is compared pair by pair inside
