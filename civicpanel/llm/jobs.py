@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.llm import (embedding_dedup, mixing, ngram_join, page_text, permutation_index, pieces, pseudonyms,
-                            secrets_crf, toxicity, training_order)
+from civicpanel.llm import (decontamination, embedding_dedup, mixing, ngram_join, page_text, permutation_index,
+                            pieces, pseudonyms, secrets_crf, toxicity, training_order)
 from civicpanel.llm.batches import keep_text_batches_small
 from civicpanel.storage import table_path
 
@@ -81,6 +81,14 @@ def training_order_shards(spark: SparkSession, tables: str) -> DataFrame:
     return training_order.write_in_training_order(documents, path, _piece_model(), key="first epoch")
 
 
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document stand in ten-word passages of the benchmark, and of how many items."""
+    found = decontamination.find_passages(_texts(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    n_hit = decontamination.words_hit("spans")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
 def _piece_model() -> bytes:
     return pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
