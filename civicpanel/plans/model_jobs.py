@@ -1,7 +1,7 @@
 """Model jobs over the town panel and the person table.
 
 Each job takes a session and the input folder, builds its table with the
-library, fits with MLlib and returns predictions, parameters or scores as a
+library, fits and returns predictions, parameters or scores as a
 DataFrame.
 """
 
@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.operators import evaluate, learn, sampling
-from civicpanel.plans import demographics, town_models as tm
+from civicpanel.operators import boosting_search, learn, sampling
+from civicpanel.operators.boosting import Settings
+from civicpanel.operators.boosting_search import BoostedModel
+from civicpanel.plans import boosted_models, demographics, jobs, persons, person_model as pm, town_models as tm
 from civicpanel.plans.demographics import PANEL_FEATURES
+from civicpanel.sources import sinks
+from civicpanel.sources.fingerprints import fingerprint
 from civicpanel.sources.tables import Tables
-from civicpanel.storage import cut_lineage, table_path
+from civicpanel.storage import cut_lineage, exists, table_path
 
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,13 +111,11 @@ def fit_tree_models(spark: SparkSession, folder: str) -> DataFrame:
 def _forests(train, test):
     parts, models = [], {}
     for task in ("value", "rise"):
-        model, rows = tm.tune_forest(train, task)
-        p = _chosen(rows)
-        models[task] = model
-        parts.append(_truth_and_prediction(model, test, task)
-                     .withColumn("trees", F.lit(int(p["numTrees"])))
-                     .withColumn("min_leaf", F.lit(int(p["minInstancesPerNode"])))
-                     .withColumn("max_depth", F.lit(int(p["maxDepth"]))))
+        models[task], p = tm.stored_forest(train.sparkSession, train, task)
+        parts.append(_truth_and_prediction(models[task], test, task)
+                     .withColumn("trees", F.lit(p["numTrees"]))
+                     .withColumn("min_leaf", F.lit(p["minInstancesPerNode"]))
+                     .withColumn("max_depth", F.lit(p["maxDepth"])))
     return parts[0].unionByName(parts[1]), models
 
 
@@ -126,19 +125,9 @@ def fit_forest_models(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("task", "year", "county", "town", "truth", "prediction", "trees", "min_leaf", "max_depth")
 
 
-def _town_boosted(train, test):
-    out, models = [], {}
-    for task in ("value", "rise"):
-        data = train if task == "value" else tm.balanced(train)
-        model, _ = tm.tune_boosted(cut_lineage(data), task)
-        models[task] = model
-        scored = model.transform(test)
-        pred = F.col("prediction") if task == "value" else tm.probability_of_one(None)
-        truth = F.col("birth_rate") if task == "value" else F.col("rise").cast("double")
-        out.append(scored.select(F.lit(f"town_{task}").alias("task"),
-                                 _row_id(tm.ROW_ID).alias("row_id"), truth.alias("truth"),
-                                 pred.cast("double").alias("prediction")))
-    return out[0].unionByName(out[1]), models
+def _boosted_towns(train: DataFrame) -> dict[str, BoostedModel]:
+    return {task: boosted_models.tuned_model(train.sparkSession, tm.BOOSTED[task], tm.boosted_rows(train, task))
+            for task in ("value", "rise")}
 
 
 def _svm(spark, folder, task):
@@ -161,18 +150,10 @@ def fit_svr_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Forest impurity importances and boosted mean split gains per feature."""
-    from civicpanel.operators.treeshap import mean_split_gain
     train, test = _split(spark, folder)
-    _, forests = _forests(train, test)
-    _, boosted = _town_boosted(train, test)
-    rows = []
-    for task, model in forests.items():
-        imp = model.featureImportances.toArray()
-        rows += [(f"forest_{task}", f, float(v)) for f, v in zip(PANEL_FEATURES, imp)]
-    for task, model in boosted.items():
-        gains = mean_split_gain(spark, model, len(PANEL_FEATURES),
-                                table_path(spark, f"_models/town_boosted_{task}"))
-        rows += [(f"boosted_{task}", f, float(v)) for f, v in zip(PANEL_FEATURES, gains)]
+    found = {f"forest_{task}": m.featureImportances.toArray() for task, m in _forests(train, test)[1].items()}
+    found |= {f"boosted_{task}": m.mean_gains() for task, m in _boosted_towns(train).items()}
+    rows = [(name, f, float(v)) for name, values in found.items() for f, v in zip(PANEL_FEATURES, values)]
     return spark.createDataFrame(rows, "model string, feature string, importance double")
 
 
@@ -187,15 +168,15 @@ def town_birth_rate_models(spark: SparkSession, folder: str) -> DataFrame:
     logit = tm.fit_logistic(tm.balanced(train))
     preds.append(logit.transform(test).select(*tm.ROW_ID, F.lit("logistic").alias("model"),
                                               F.lit("rise").alias("task"), "prediction"))
+    boosted = _boosted_towns(train)
     for task in ("value", "rise"):
         tree, _ = tm.tune_tree(train, task)
         preds.append(tree.transform(test).select(*tm.ROW_ID, F.lit("tree").alias("model"),
                                                  F.lit(task).alias("task"), "prediction"))
-        forest, _ = tm.tune_forest(train, task)
+        forest, _ = tm.stored_forest(spark, train, task)
         preds.append(forest.transform(test).select(*tm.ROW_ID, F.lit("forest").alias("model"),
                                                    F.lit(task).alias("task"), "prediction"))
-        boosted, _ = tm.tune_boosted(cut_lineage(train if task == "value" else tm.balanced(train)), task)
-        preds.append(boosted.transform(test).select(*tm.ROW_ID, F.lit("boosted").alias("model"),
+        preds.append(boosted[task].transform(test).select(*tm.ROW_ID, F.lit("boosted").alias("model"),
                                                     F.lit(task).alias("task"), "prediction"))
         _, scored, _, _ = tm.tune_svm(train, test, task)
         preds.append(scored.select(*tm.ROW_ID, F.lit("svm").alias("model"),
@@ -217,92 +198,100 @@ def town_birth_rate_models(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- person model ---------------------------------------------------------------------
 
-def _person_rows(spark: SparkSession, folder: str) -> DataFrame:
-    from civicpanel.plans import jobs
-    return jobs.person_table(spark, folder)
-
-
-def _bundle_path(spark: SparkSession, folder: str) -> str:
-    from civicpanel.plans.jobs import _source_tag
-    return table_path(spark, f"person_model_{_source_tag(folder)}")
-
-
-def _bundle_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(f"{path}/tuning").limit(1).count()
-        return True
-    except Exception:
-        return False
+def _bundle_path(spark: SparkSession, rows: DataFrame) -> str:
+    """Where the model of these rows is kept; changed rows have another place."""
+    return table_path(spark, f"person_model/{fingerprint(rows)}")
 
 
-def train_person_model(spark: SparkSession, folder: str):
-    """Fit the person model and save its bundle; returns (model, rows, scored, results)."""
-    from civicpanel.plans import person_model as pm
-    rows = _person_rows(spark, folder)
-    model, scored, results, weight = pm.fit(rows)
-    scored = cut_lineage(scored)
-    pm.save_bundle(spark, _bundle_path(spark, folder), model, scored, pm.village_lookup(rows), results, weight)
-    return model, rows, scored, results
+def train_person_model(spark: SparkSession, rows: DataFrame) -> tuple[BoostedModel, DataFrame]:
+    """Fit the person model and save its bundle; returns the model and the scored rows."""
+    model, scored = pm.fit(rows)
+    pm.save_bundle(spark, _bundle_path(spark, rows), model, scored, pm.village_lookup(rows))
+    return model, scored
 
 
-def person_model(spark: SparkSession, folder: str):
-    """The saved person model of this input, trained first when there is none."""
-    from civicpanel.plans import person_model as pm
-    path = _bundle_path(spark, folder)
-    if not _bundle_exists(spark, path):
-        train_person_model(spark, folder)
-    model, _, scores, _ = pm.load_bundle(spark, path)
+def person_model(spark: SparkSession, rows: DataFrame) -> tuple[BoostedModel, DataFrame]:
+    """The saved person model of the person table ``rows`` and its scores, trained first when there is none."""
+    path = _bundle_path(spark, rows)
+    if not exists(spark, f"{path}/lookup/_SUCCESS"):
+        train_person_model(spark, rows)
+    model, scores, _ = pm.load_bundle(spark, path)
     return model, scores
 
 
 def person_child_model(spark: SparkSession, folder: str) -> DataFrame:
     """End to end: features, split, tune, fit, evaluate, explain and save."""
-    from civicpanel.plans import jobs
-    from civicpanel.plans import person_model as pm
-    jobs.person_features(spark, folder)
-    model, rows, scored, _ = train_person_model(spark, folder)
-    phi = pm.attributions(spark, model, rows, table_path(spark, "_models/person_gbt"))
-    phi.write.mode("overwrite").parquet(table_path(spark, "person_attributions"))
-    reloaded, _, _, _ = pm.load_bundle(spark.newSession(), _bundle_path(spark, folder))
-    again = pm.probability(reloaded, learn.assemble(rows, pm.FEATURES)).select(*pm.ID, F.col("probability").alias("p2"))
-    diff = scored.join(again, pm.ID).agg(F.max(F.abs(F.col("probability") - F.col("p2")))).first()[0]
+    rows = cut_lineage(jobs.person_features(spark, folder))
+    model, scored = train_person_model(spark, rows)
+    model.attributions(rows, pm.ID).write.mode("overwrite").parquet(table_path(spark, "person_attributions"))
+    reloaded, saved, _ = pm.load_bundle(spark.newSession(), _bundle_path(spark, rows))
+    again = reloaded.transform(rows).select(*pm.ID, F.col("probability").alias("p2"))
+    diff = saved.join(again, pm.ID).agg(F.max(F.abs(F.col("probability") - F.col("p2")))).first()[0]
     if diff is None or diff > 1e-12:
         raise RuntimeError(f"reloaded person model scores differ by {diff}")
-    return pm.metrics(scored)
+    return pm.metrics(saved)
 
 
 def tune_boosted_early_stop(spark: SparkSession, folder: str) -> DataFrame:
-    from civicpanel.plans import person_model as pm
-    data, _ = pm.split_and_weight(_person_rows(spark, folder))
-    results = pm.tune(cut_lineage(data.filter(F.col("split") == "train")))
-    best = min(results, key=lambda r: r[2])
-    rows = [(str(sorted(p.items())), int(r), float(l), (p, r, l) == best) for p, r, l in results]
-    return spark.createDataFrame(rows, "params string, rounds int, mean_logloss double, chosen boolean")
+    """Rounds and held-out log loss of each grid point of the person model."""
+    train = pm.training_rows(pm.split_and_weight(jobs.person_table(spark, folder)))
+    params = F.format_string("learning_rate=%s, max_depth=%d, row_share=%s, column_share=%s", "learning_rate",
+                             "max_depth", "row_share", "column_share")
+    return (boosted_models.searched_grid(spark, pm.CHILD, train)
+            .select(params.alias("params"), "rounds", F.col("mean_loss").alias("mean_logloss"), "chosen"))
+
+
+def full_boosting_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The boosting grids of the person model and both town models, each with its winner."""
+    women = pm.training_rows(pm.split_and_weight(jobs.person_table(spark, folder)))
+    towns, _ = _split(spark, folder)
+    found = boosted_models.searched_grid(spark, pm.CHILD, women)
+    for name, task in tm.BOOSTED.items():
+        found = found.unionByName(boosted_models.searched_grid(spark, task, tm.boosted_rows(towns, name)))
+    return found
 
 
 def score_persons(spark: SparkSession, folder: str, scenarios: DataFrame) -> DataFrame:
     """Probability and class of having a child for each scenario row, with the saved model."""
-    from civicpanel.plans import person_model as pm
-    model, _ = person_model(spark, folder)
-    scored = pm.probability(model, learn.assemble(scenarios, pm.FEATURES))
-    return scored.withColumn("predicted_class", F.when(F.col("probability") > 0.5, 1).otherwise(0))
+    model, _ = person_model(spark, jobs.person_table(spark, folder))
+    return _classified(model.transform(scenarios))
+
+
+def _classified(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("predicted_class", F.col("prediction").cast("int")).drop("prediction")
+
+
+def next_cohort_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the cohort of the year after the model's with the saved person model.
+
+    Stores the scores, and beside them how well they tell mothers apart among
+    persons the model's year knew and among new ones.
+    """
+    t = Tables(spark, folder)
+    known = jobs.person_table(spark, folder)
+    model, _ = person_model(spark, known)
+    cohort = persons.person_features(t.simulation, t.demographic, t.postal_code, t.report_cells, year=109)
+    seen = known.select("person_sn").distinct().withColumn("seen", F.lit(True))
+    scored = (_classified(model.transform(cohort)).join(seen, "person_sn", "left")
+              .select(*pm.ID, "have_child", F.coalesce("seen", F.lit(False)).alias("seen"), "probability", "predicted_class"))
+    scored = sinks.replace_table(scored, table_path(spark, "next_cohort_scores"))
+    groups = scored.withColumn("split", F.when(F.col("seen"), "seen").otherwise("unseen"))
+    sinks.replace_table(pm.metrics(groups).withColumnRenamed("split", "persons"), table_path(spark, "next_cohort_metrics"))
+    return scored
 
 
 def tree_shap_values(spark: SparkSession, folder: str) -> DataFrame:
     """Exact log-odds attributions of the saved boosted person model for every person row."""
-    from civicpanel.plans import person_model as pm
-    model, _ = person_model(spark, folder)
-    phi = pm.attributions(spark, model, _person_rows(spark, folder), table_path(spark, "_models/person_gbt_shap"))
-    return sinks_replace(phi, table_path(spark, "person_tree_shap"))
+    rows = jobs.person_table(spark, folder)
+    model, _ = person_model(spark, rows)
+    return sinks.replace_table(model.attributions(rows, pm.ID), table_path(spark, "person_tree_shap"))
 
 
 def person_attribution_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean absolute attribution of each feature of the saved person model, per town and, with no town, per county."""
-    from civicpanel.plans import person_model as pm
-    model, _ = person_model(spark, folder)
-    phi = pm.attributions(spark, model, _person_rows(spark, folder), table_path(spark, "_models/person_gbt_areas"),
-                          ids=["county", "town"])
-    return attribution_by_area(phi)
+    rows = jobs.person_table(spark, folder)
+    model, _ = person_model(spark, rows)
+    return attribution_by_area(model.attributions(rows, ["county", "town"]))
 
 
 def attribution_by_area(phi: DataFrame) -> DataFrame:
@@ -312,35 +301,31 @@ def attribution_by_area(phi: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_abs_phi")))
 
 
-def sinks_replace(df: DataFrame, path: str) -> DataFrame:
-    from civicpanel.sources import sinks
-    return sinks.replace_table(df, path)
-
-
 def fit_boosted_models(spark: SparkSession, folder: str) -> DataFrame:
     """Test predictions of the town value and rise models and the person model."""
     train, test = _split(spark, folder)
-    towns, _ = _town_boosted(train, test)
-    _, scores = person_model(spark, folder)
-    people = (scores.filter(F.col("split") == "test")
-              .select(F.lit("person_have_child").alias("task"), _row_id(["person_sn", "addr_village_cd"]).alias("row_id"),
-                      F.col("have_child").cast("double").alias("truth"), F.col("probability").alias("prediction")))
-    return towns.unionByName(people)
+    _, scores = person_model(spark, jobs.person_table(spark, folder))
+    found = (scores.filter(F.col("split") == "test")
+             .select(F.lit("person_have_child").alias("task"), _row_id(pm.ID).alias("row_id"),
+                     F.col("have_child").cast("double").alias("truth"), F.col("probability").alias("prediction")))
+    for task, model in _boosted_towns(train).items():
+        output, truth = ("prediction", "birth_rate") if task == "value" else ("probability", "rise")
+        found = found.unionByName(model.transform(test).select(
+            F.lit(f"town_{task}").alias("task"), _row_id(tm.ROW_ID).alias("row_id"),
+            F.col(truth).cast("double").alias("truth"), F.col(output).alias("prediction")))
+    return found
 
 
 def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a classifier, save it with feature names, scores and lookup, reload
     it in a new session and compare its probabilities on every person row."""
-    from civicpanel.plans import person_model as pm
-    rows = learn.assemble(_person_rows(spark, folder).withColumn("label", F.col("have_child").cast("double")),
-                          pm.FEATURES).withColumn("weight", F.lit(1.0))
-    model = pm.classifier(pm.GRID[0], 20).fit(rows)
-    scored = pm.probability(model, rows).select(*pm.ID, "probability")
+    rows = jobs.person_table(spark, folder)
+    table = boosting_search.packed_table(rows, pm.FEATURES, pm.LABEL, pm.ID, logistic=True)
+    model = boosting_search.fit(table, Settings(0.1, 3), 20)
     path = table_path(spark, "_models/person_bundle_check")
-    pm.save_bundle(spark, path, model, scored, pm.village_lookup(rows))
-    fresh = spark.newSession()
-    again_model, names, saved_scores, lookup = pm.load_bundle(fresh, path)
-    again = pm.probability(again_model, learn.assemble(rows.drop("features"), names))
-    diff = (saved_scores.join(again.select(*pm.ID, F.col("probability").alias("p2")), pm.ID)
+    pm.save_bundle(spark, path, model, model.transform(rows).select(*pm.ID, "probability"), pm.village_lookup(rows))
+    again, saved_scores, _ = pm.load_bundle(spark.newSession(), path)
+    scored = again.transform(rows).select(*pm.ID, F.col("probability").alias("p2"))
+    diff = (saved_scores.join(scored, pm.ID)
             .agg(F.count(F.lit(1)).alias("rows"), F.max(F.abs(F.col("probability") - F.col("p2"))).alias("max_abs_diff")))
-    return diff.withColumn("features", F.lit(len(names)))
+    return diff.withColumn("features", F.lit(len(again.features)))
