@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpanel.functions.numeric import ratio
+from civicpanel.operators.joins import checked_broadcast
 from civicpanel.plans import demographics, ingest, marts
+from civicpanel.plans.persons import MAX_COUNTY_ROWS
+from civicpanel.storage import cut_lineage
 
 TOWN_FEATURES = [
     "death_rate", "immigration_rate", "migration_rate", "married_rate", "divorce_rate",
@@ -64,3 +67,23 @@ def town_features(demographic: DataFrame, postal: DataFrame, cells: DataFrame) -
     return (joined.select("year", "town_id", "county", "town", *TOWN_FEATURES, "lag_birth_rate",
                           F.col("birth_rate").alias("predictY"),
                           F.when(F.col("birth_rate") > F.col("lag_birth_rate"), 1).otherwise(0).alias("predictYClass")))
+
+
+def complete_town_features(demographic: DataFrame, postal: DataFrame, cells: DataFrame,
+                           years: tuple[int, int] = (105, 108)) -> DataFrame:
+    """The town model table before incomplete rows are dropped.
+
+    Island counties, whose codes start with 0, are left out. ``rise`` compares
+    with the town's previous observed year. A figure that its source lacks is
+    null, never 0. The last of ``years`` is the test year.
+    """
+    by_year = Window.partitionBy("county_id", "town_id").orderBy("year")
+    rates = (demographics.town_demographic_rates(demographic).filter(~F.col("county_id").startswith("0"))
+             .withColumn("rise", F.when(F.col("birth_rate") > F.lag("birth_rate").over(by_year), 1).otherwise(0))
+             .filter(F.col("year").between(*years)))
+    counties = checked_broadcast(cut_lineage(county_sources(demographic, postal, cells)), MAX_COUNTY_ROWS)
+    changes = {c: F.round(c, 2) for c in ("house_burden_yoy", "house_price_income_yoy")}
+    return (rates.join(demographics.town_density(demographic), ["year", "county", "town"], "left")
+            .join(counties, ["year", "county"], "left").withColumns(changes)
+            .withColumn("split", F.when(F.col("year") == years[1], "test").otherwise("train"))
+            .select("year", "county_id", "town_id", "county", "town", "split", "birth_rate", "rise", *TOWN_FEATURES))

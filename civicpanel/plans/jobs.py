@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpanel.operators import sampling, stats
-from civicpanel.plans import demographics, ingest, marts, persons, prices, schools
+from civicpanel.plans import demographics, ingest, marts, persons, prices, schools, surveys
 from civicpanel.sources import snapshots
 from civicpanel.streaming import sales as sales_stream
 from civicpanel.sources import sinks
+from civicpanel.sources.grids import read_grids
 from civicpanel.sources.reports import scan_reports, validate_region_reports
 from civicpanel.sources.tables import Tables
 from civicpanel.storage import cut_lineage, table_path
@@ -115,6 +116,16 @@ def house_burden_calendar_change(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.house_burden_table(_t(spark, folder).report_cells, calendar=True)
 
 
+def survey_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all survey files into the stored survey table; unreadable ones are listed by name."""
+    t = _t(spark, folder)
+    grids = cut_lineage(read_grids(t.report_files, encoding="big5"))
+    sinks.replace_table(grids.filter("problem is not null").select("file", "problem"),
+                        table_path(spark, "survey_files_quarantine"))
+    return sinks.replace_table(surveys.survey_table(grids.filter("problem is null"), t.postal_code),
+                               table_path(spark, "women_and_children_survey"))
+
+
 # --- marts and lookups -----------------------------------------------------------
 
 def town_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,6 +211,11 @@ def person_features(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.replace_table(rows.na.drop(), table_path(spark, "person_features"))
 
 
+def first_birth_table(spark: SparkSession, folder: str) -> DataFrame:
+    """First-birth life table of the person panel, by year and age."""
+    return persons.first_birth_table(_t(spark, folder).simulation)
+
+
 def person_table(spark: SparkSession, folder: str) -> DataFrame:
     """The person model table, checkpointed so that the jobs reading it
     several times neither recompute it nor re-plan its lineage."""
@@ -286,6 +302,12 @@ def local_price_to_income(spark: SparkSession, folder: str) -> DataFrame:
     return prices.local_price_to_income(filled, ingest.family_budget_table(t.report_cells, t.postal_code))
 
 
+def price_revision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far county home prices known at a year's end differ from those after late and corrected reports."""
+    t = _t(spark, folder)
+    return prices.price_revisions(t.real_price_immovables, t.postal_code)
+
+
 def school_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the kindergarten directory, quarantining malformed pages."""
     t = _t(spark, folder)
@@ -300,6 +322,13 @@ def town_kindergarten_supply(spark: SparkSession, folder: str) -> DataFrame:
     return schools.town_kindergarten_supply(directory)
 
 
+def kindergarten_place_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Which towns lack kindergarten places for their children."""
+    t = _t(spark, folder)
+    directory, _ = schools.school_directory(t.school_pages, t.postal_code)
+    return schools.kindergarten_place_gap(t.demographic, directory)
+
+
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every stored table of this input, resuming an unfinished run."""
     from civicpanel.plans import warehouse
@@ -311,3 +340,12 @@ def town_features(spark: SparkSession, folder: str) -> DataFrame:
     from civicpanel.plans import features
     t = _t(spark, folder)
     return features.town_features(t.demographic, t.postal_code, t.report_cells)
+
+
+def town_features_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the complete rows of the town model table, and apart from them the incomplete ones."""
+    from civicpanel.plans import features
+    t = _t(spark, folder)
+    rows = cut_lineage(features.complete_town_features(t.demographic, t.postal_code, t.report_cells))
+    sinks.replace_table(persons.rows_with_nulls(rows, features.TOWN_FEATURES), table_path(spark, "town_features_incomplete"))
+    return sinks.replace_table(rows.na.drop(subset=features.TOWN_FEATURES), table_path(spark, "town_features"))

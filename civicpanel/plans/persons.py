@@ -8,6 +8,8 @@ to lookups bounded by the number of villages or counties, which are broadcast
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -206,3 +208,27 @@ def rows_with_nulls(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     for c in cols:
         cond = cond | F.col(c).isNull()
     return df.filter(cond)
+
+
+def first_birth_table(simulation: DataFrame, ages: tuple[int, int] = (15, 49)) -> DataFrame:
+    """Life table of first births: by year and age, how likely a childless woman has a child a year later.
+
+    A person-year counts if all its rows agree on birthday and child count.
+    ``at_risk`` are childless women who are also seen in the next year,
+    ``ever_mother`` is the share of women who would have a child by the end of
+    an age if the year's rates held all their life.
+    """
+    known = [F.count(c) == F.count("*") for c in ("child_cnt", "birthday_date")]
+    agree = [F.min(c) == F.max(c) for c in ("child_cnt", "birthday_date")]
+    women = (simulation.filter("gender_cd = 2").groupBy("person_sn", "year")
+             .agg(F.min("child_cnt").alias("children"), F.min("birthday_date").alias("birthday_date"),
+                  reduce(lambda a, b: a & b, known + agree).alias("_counts"))
+             .filter("_counts").withColumn("age", age_in_year("year", "birthday_date")))
+    by_year = Window.partitionBy("person_sn").orderBy("year")
+    later = (women.withColumn("_next", F.lead("year").over(by_year)).withColumn("_later", F.lead("children").over(by_year))
+             .filter((F.col("children") == 0) & (F.col("_next") == F.col("year") + 1) & F.col("age").between(*ages)))
+    rates = (later.groupBy("year", "age")
+             .agg(F.count("*").alias("at_risk"), F.count_if(F.col("_later") > 0).alias("first_births"))
+             .withColumn("rate", F.col("first_births") / F.col("at_risk")))
+    up_to = Window.partitionBy("year").orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    return rates.withColumn("ever_mother", 1 - F.product(1 - F.col("rate")).over(up_to))

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
-    DateType, DoubleType, IntegerType, LongType, StringType, StructField,
-    StructType, TimestampType,
+    BinaryType, DateType, DoubleType, IntegerType, LongType, StringType,
+    StructField, StructType, TimestampType,
 )
 
 
 def _schema(spec: str) -> StructType:
     kinds = {"string": StringType(), "int": IntegerType(), "long": LongType(),
-             "double": DoubleType(), "date": DateType(), "timestamp": TimestampType()}
+             "double": DoubleType(), "date": DateType(), "timestamp": TimestampType(),
+             "binary": BinaryType()}
     fields = []
     for part in spec.split(","):
         name, kind = part.split()
@@ -58,6 +59,8 @@ POSTAL_CODE = _schema("countyname string, townname string, zipcode int")
 REPORT_CELLS = _schema(
     "file string, sheet_idx int, sheet string, row int, col int, value string")
 
+REPORT_FILES = _schema("file string, content binary")
+
 SCHEMAS: dict[str, StructType] = {
     "simulation": SIMULATION,
     "demographic": DEMOGRAPHIC,
@@ -65,6 +68,7 @@ SCHEMAS: dict[str, StructType] = {
     "school_pages": SCHOOL_PAGES,
     "postal_code": POSTAL_CODE,
     "report_cells": REPORT_CELLS,
+    "report_files": REPORT_FILES,
 }
 
 # Columns that identify a row: rows equal on them are copies of each other,
