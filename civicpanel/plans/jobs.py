@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from civicpanel.operators import sampling, stats
 from civicpanel.plans import demographics, ingest, marts, persons, prices, schools, surveys
-from civicpanel.sources import snapshots
 from civicpanel.streaming import sales as sales_stream
 from civicpanel.sources import sinks
 from civicpanel.sources.grids import read_grids
@@ -267,7 +266,7 @@ def sale_registration_stream(spark: SparkSession, folder: str) -> DataFrame:
     sales_stream.run_registrations(sales_stream.read_reports(spark, folder), path,
                                    table_path(spark, f"_checkpoints/registrations_{tag}"),
                                    table_path(spark, f"registrations_quarantine_{tag}"))
-    return snapshots.current(spark, path)
+    return sales_stream.registrations(spark, path)
 
 
 def stream_town_sale_counts(spark: SparkSession, folder: str) -> DataFrame:

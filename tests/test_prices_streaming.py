@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from civicpanel.operators.aggregate import exact_median
 from civicpanel.plans import prices
-from civicpanel.sources import snapshots
 from civicpanel.sources.tables import REAL_PRICE, Tables
 from civicpanel.streaming import sales as stream
 
@@ -53,7 +52,7 @@ def test_stream_equals_batch_and_survives_restart(spark, sf_small):
     root = tempfile.mkdtemp(prefix="stream-")
     for _ in range(2):
         stream.run_registrations(stream.read_reports(spark, sf_small), f"{root}/reg", f"{root}/ck", f"{root}/q")
-    got = snapshots.current(spark, f"{root}/reg")
+    got = stream.registrations(spark, f"{root}/reg")
     want = prices.latest_reports(t.real_price_immovables)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
