@@ -10,7 +10,7 @@ from civicpanel.functions.names import clean_place
 from civicpanel.functions.numeric import ratio
 from civicpanel.operators.joins import checked_broadcast
 from civicpanel.plans.demographics import prepared, row_sum
-from civicpanel.sources.pages import extract_records, latest_pages
+from civicpanel.sources.pages import extract_records
 
 DIRECTORY_COLUMNS = ["page_id", "row_idx", "name", "county", "types", "address", "tel", "web_url",
                      "quota", "free_5", "quasi_public", "after_school", "postal_code", "town"]
@@ -24,7 +24,7 @@ def school_directory(pages: DataFrame, postal: DataFrame) -> tuple[DataFrame, Da
     Each school's town comes from the zip code in its address; a zip code
     shared by two towns gives the school twice, once per town.
     """
-    records, bad = extract_records(latest_pages(pages))
+    records, bad = extract_records(pages)
     records = (records.withColumn("quota", F.when(F.trim("quota") == "", None)
                                   .otherwise(F.col("quota").try_cast("int")))
                .withColumn("postal_code", postal_code_in("address")))

@@ -2,15 +2,18 @@
 
 A kindergarten listing page is one table whose cells carry element ids
 ``GridView1_{field}_{i}``; the i-th text of every field belongs to listing
-row i. Extraction is a set of regular expressions evaluated in the JVM, one
-per field, zipped by position.
+row i. One regular expression in the JVM cuts out the elements, so that only
+these short pieces go to Python, where the text is taken out of inner tags.
 """
 
 from __future__ import annotations
 
+import html
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Element-id field names of the listing, in record order, with output names.
@@ -20,37 +23,63 @@ LISTING_FIELDS = [
     ("lblStdPub", "quasi_public"), ("lblChildSvc", "after_school"),
 ]
 ID_PREFIX = "GridView1"
+TAG = re.compile(r"<(/?)([a-zA-Z][\w-]*)[^>]*?(/?)>")
+VOID_TAGS = {"br", "hr", "img", "input", "wbr"}
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """One page per url: the latest fetch (ties: the larger page id)."""
-    return (pages.groupBy("url")
-            .agg(F.max_by(F.struct("page_id", "fetched_at", "html"),
-                          F.struct("fetched_at", "page_id")).alias("p"))
-            .select("p.page_id", "url", "p.fetched_at", "p.html"))
+def element_text(piece: str) -> str:
+    """Text of the element that ``piece`` begins with, without inner tags and with character references decoded."""
+    text, at, depth = [], 0, 0
+    for tag in TAG.finditer(piece):
+        text.append(piece[at:tag.start()])
+        at = tag.end()
+        closing, name, empty = tag.groups()
+        if name.lower() not in VOID_TAGS and not empty:
+            depth += -1 if closing else 1
+        if depth <= 0:
+            break
+    else:
+        text.append(piece[at:])
+    return html.unescape("".join(text))
 
 
-def field_texts(html: str, field: str, prefix: str = ID_PREFIX) -> F.Column:
-    """Texts of the elements whose id is ``{prefix}_{field}_{n}``, in page order."""
-    pattern = rf'id="{prefix}_{field}_\d+"[^>]*>([^<]*)<'
-    return F.regexp_extract_all(F.col(html), F.lit(pattern), 1)
+def field_texts(page: Column | str, fields: Sequence[str], prefix: str = ID_PREFIX) -> Column:
+    """For each of ``fields`` the texts of the elements with ids ``{prefix}_{field}_{n}``, in page order.
+
+    An element reaches up to the next one with such an id, or to the table's end.
+    """
+    mark = rf'<\w[^<>]*\bid="{prefix}_(?:{"|".join(fields)})_\d+"'
+    pieces = F.regexp_extract_all(page, F.lit(rf"(?s){mark}.*?(?={mark}|</table|\z)"), 0)
+    name = re.compile(rf'\bid="{prefix}_(\w+)_\d+"')
+
+    @F.pandas_udf("array<array<string>>")
+    def texts(pages: pd.Series) -> pd.Series:
+        found = []
+        for elements in pages:
+            by_field = {f: [] for f in fields}
+            for element in elements if elements is not None else ():
+                by_field[name.search(element).group(1)].append(element_text(element))
+            found.append(list(by_field.values()))
+        return pd.Series(found)
+
+    return texts(pieces)
 
 
-def extract_records(pages: DataFrame, fields: Sequence[tuple[str, str]] = LISTING_FIELDS,
-                    keep: Sequence[str] = ("page_id",)) -> tuple[DataFrame, DataFrame]:
-    """Records of every page and the pages quarantined for unequal field counts.
+def extract_records(pages: DataFrame, fields: Sequence[tuple[str, str]] = LISTING_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """Records of each url's latest page, and the pages quarantined for unequal field counts.
 
-    Returns ``(records, quarantined)``; records carry ``row_idx`` (0-based).
+    ``pages`` has ``page_id``, ``url``, ``fetched_at`` and ``html``; of equally
+    late pages the larger id counts. Returns ``(records, quarantined)``;
+    records carry ``row_idx`` (0-based). Only extracted texts are shuffled,
+    never whole pages.
     """
-    keep = list(keep)
-    lists = pages.select(*keep, *[field_texts("html", f).alias(out) for f, out in fields])
-    sizes = F.array_distinct(F.array(*[F.size(out) for _, out in fields]))
-    tagged = lists.withColumn("_sizes", sizes)
-    good = tagged.filter(F.size("_sizes") == 1)
-    bad = (tagged.filter(F.size("_sizes") > 1)
-           .select(*keep, F.lit("unequal field counts").alias("reason"),
-                   F.concat_ws(",", *[F.size(out).cast("string") for _, out in fields]).alias("detail")))
-    zipped = F.arrays_zip(*[F.col(out) for _, out in fields])
-    records = (good.select(*keep, F.posexplode(zipped).alias("row_idx", "r"))
-               .select(*keep, F.col("row_idx").cast("int"), *[F.col(f"r.{out}").alias(out) for _, out in fields]))
+    found = pages.select("page_id", "url", "fetched_at", field_texts("html", [f for f, _ in fields]).alias("texts"))
+    latest = (found.groupBy("url").agg(F.max_by(F.struct("page_id", "texts"), F.struct("fetched_at", "page_id")).alias("p"))
+              .select("p.page_id", "p.texts").withColumn("_sizes", F.transform("texts", F.size)))
+    equal = F.size(F.array_distinct("_sizes")) == 1
+    bad = latest.filter(~equal).select("page_id", F.lit("unequal field counts").alias("reason"),
+                                       F.array_join(F.col("_sizes").cast("array<string>"), ",").alias("detail"))
+    zipped = F.arrays_zip(*[F.col("texts")[i].alias(out) for i, (_, out) in enumerate(fields)])
+    records = (latest.filter(equal).select("page_id", F.posexplode(zipped).alias("row_idx", "r"))
+               .select("page_id", F.col("row_idx").cast("int"), *[F.col("r")[out].alias(out) for _, out in fields]))
     return records, bad
