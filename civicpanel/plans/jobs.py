@@ -329,9 +329,9 @@ def kindergarten_place_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild every stored table of this input, resuming an unfinished run."""
+    """Bring every stored table up to date with this input; what is unchanged stays."""
     from civicpanel.plans import warehouse
-    return warehouse.refresh(spark, folder, run_id=_source_tag(folder))
+    return warehouse.refresh(spark, folder, run_id="tables")
 
 
 def town_features(spark: SparkSession, folder: str) -> DataFrame:

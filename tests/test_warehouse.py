@@ -1,9 +1,12 @@
 import datetime
 
+import pytest
+
 from civicpanel.operators.evaluate import operating_point
 from civicpanel.plans import prices, warehouse
 from civicpanel.plans.warehouse import refresh
 from civicpanel.sources import sinks
+from civicpanel.sources.fingerprints import fingerprint
 
 
 def test_refresh_resumes_after_stop(spark, sf_small):
@@ -12,7 +15,7 @@ def test_refresh_resumes_after_stop(spark, sf_small):
     resumed = {r["name"]: r["rows"] for r in warehouse.refresh(spark, sf_small, run_id="resume-check").collect()}
     straight = {r["name"]: r["rows"] for r in warehouse.refresh(spark, sf_small, run_id="straight").collect()}
     assert resumed == straight
-    assert set(straight) == {name for name, _, _ in warehouse.STEPS}
+    assert set(straight) == {name for name, *_ in warehouse.STEPS}
 
 
 def test_refresh_rebuilds_after_a_complete_run_and_resumes_a_stopped_one(spark):
@@ -32,6 +35,46 @@ def test_refresh_rebuilds_after_a_complete_run_and_resumes_a_stopped_one(spark):
     assert {r["rows"] for r in refresh(spark, "unused", "rebuild", steps).collect()} == {9}
 
 
+def test_only_steps_with_changed_inputs_run_again(spark, tmp_path):
+    calls, broken = [], []
+
+    def step(name, *tables, needs=()):
+        def run(session, folder):
+            calls.append(name)
+            if name in broken:
+                raise ValueError("made up for the test")
+            return session.read.parquet(f"{folder}/{tables[0]}.parquet")
+        return name, run, needs, *tables
+
+    steps = [step("a", "x"), step("b", "y"), step("c", "y", "x", needs=("b",)), step("d", "x", needs=("a",))]
+    for table in "xy":
+        spark.range(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    refresh(spark, str(tmp_path), "changed", steps)
+    refresh(spark, str(tmp_path), "changed", steps)
+    assert calls == ["a", "b", "c", "d"]
+    spark.range(5).write.mode("overwrite").parquet(str(tmp_path / "y.parquet"))
+    broken.append("b")
+    with pytest.raises(RuntimeError, match="2 step"):
+        refresh(spark, str(tmp_path), "changed", steps)
+    spark.range(7).write.mode("overwrite").parquet(str(tmp_path / "x.parquet"))  # b still fails, a and d go on
+    with pytest.raises(RuntimeError, match="2 step"):
+        refresh(spark, str(tmp_path), "changed", steps)
+    assert calls[4:] == ["b", "a", "b", "d"]
+    broken.clear()
+    found = {r.name: r.rows for r in refresh(spark, str(tmp_path), "changed", steps).collect()}
+    assert found == {"a": 7, "b": 5, "c": 5, "d": 7} and calls[8:] == ["b", "c"]
+
+
+def test_fingerprints_follow_content_not_order(spark):
+    rows = [(1, None), (None, 1), (2, 2), (2, 2)]
+    df = spark.createDataFrame(rows, "a int, b int")
+    same = spark.createDataFrame(rows[::-1], "a int, b int").repartition(3).select("b", "a")
+    assert fingerprint(df) == fingerprint(same)
+    others = [df.distinct(), df.limit(0), df.withColumnRenamed("a", "c"), df.filter("a is not null").union(df.filter("b = 1 and a is null")
+              .selectExpr("b", "a"))]
+    assert len({fingerprint(d) for d in [df, *others]}) == 5
+
+
 def test_partition_load_returns_its_own_rows(spark, tmp_path):
     path = str(tmp_path / "t")
     sinks.replace_partitions(spark.createDataFrame([(1, 108), (2, 109)], "v int, year int"), path, ["year"])
