@@ -145,13 +145,14 @@ def home_ownership_violations(cells: DataFrame) -> DataFrame:
                     F.lit("no 自有住宅率 row").alias("detail")))
 
 
-def fertility_table(cells: DataFrame, block_width: int = 7, first_year: int = 100) -> DataFrame:
+def fertility_table(cells: DataFrame, block_width: int = 7, first_year: int = 100,
+                    missing: float | None = 0.0) -> DataFrame:
     """Seven age-specific fertility rates per year and county with both mean ages.
 
     Sheet 0 has a two-level header: the county named at column ``1 + w·k``
     owns columns ``1 + w·k .. w + w·k``, and the row below names each age
     band. Sheets 1 and 2 hold mean ages at birth and at first birth, years
-    across and counties down.
+    across and counties down. A missing rate becomes ``missing``.
     """
     f = cells.filter(F.col("file") == FERTILITY_FILE)
     s0 = f.filter(F.col("sheet_idx") == 0)
@@ -183,8 +184,9 @@ def fertility_table(cells: DataFrame, block_width: int = 7, first_year: int = 10
                .groupBy("year", "county").agg(F.first(parse_number("value")).alias(name)))
         means.append(val)
     out = (rates.filter(F.col("year") >= first_year)
-           .na.drop(how="all", subset=FERTILITY_AGE_COLUMNS)
-           .na.fill(0.0, subset=FERTILITY_AGE_COLUMNS))
+           .na.drop(how="all", subset=FERTILITY_AGE_COLUMNS))
+    if missing is not None:
+        out = out.na.fill(missing, subset=FERTILITY_AGE_COLUMNS)
     for m in means:
         out = out.join(m, ["year", "county"], "left")
     return out.select("year", "county", *FERTILITY_AGE_COLUMNS,

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpanel.operators import sampling, stats
-from civicpanel.plans import demographics, ingest, marts, persons, prices, schools, surveys
+from civicpanel.plans import (birth_forecast, census_weights, demographics, fertility_change, ingest, marts, persons,
+                              price_index, prices, schools, surveys)
 from civicpanel.streaming import sales as sales_stream
 from civicpanel.sources import sinks
 from civicpanel.sources.grids import read_grids
@@ -348,3 +349,30 @@ def town_features_fixed(spark: SparkSession, folder: str) -> DataFrame:
     rows = cut_lineage(features.complete_town_features(t.demographic, t.postal_code, t.report_cells))
     sinks.replace_table(persons.rows_with_nulls(rows, features.TOWN_FEATURES), table_path(spark, "town_features_incomplete"))
     return sinks.replace_table(rows.na.drop(subset=features.TOWN_FEATURES), table_path(spark, "town_features"))
+
+
+# --- analyses --------------------------------------------------------------------------
+
+def fertility_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each county's yearly change in fertility comes from ages and how much from rates."""
+    t = _t(spark, folder)
+    return fertility_change.fertility_change(t.simulation, t.demographic, t.report_cells)
+
+
+def town_birth_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast every town's birth rate; the errors of past years are stored beside."""
+    forecasts = cut_lineage(birth_forecast.birth_rate_forecast(_t(spark, folder).demographic))
+    sinks.replace_table(birth_forecast.forecast_errors(forecasts), table_path(spark, "town_birth_forecast_errors"))
+    return forecasts
+
+
+def home_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Home prices per county and year with town, size and parking held constant."""
+    t = _t(spark, folder)
+    return price_index.home_price_index(t.real_price_immovables, t.postal_code)
+
+
+def person_census_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights that make simulated persons add up to the published population."""
+    t = _t(spark, folder)
+    return census_weights.person_weights(t.simulation, t.demographic)

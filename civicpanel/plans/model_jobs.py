@@ -294,6 +294,32 @@ def person_attribution_summary(spark: SparkSession, folder: str) -> DataFrame:
     return attribution_by_area(model.attributions(rows, ["county", "town"]))
 
 
+# Figures that a county can influence, and whether the best value is the highest.
+LEVERS = {"house_price_income_ratio": False, "unemployment_rate": False, "public_children_ratio": True,
+          "child_care_cover_ratio": True}
+
+
+def county_policy_levers(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted share of mothers per county, now and if one of its figures were the best county's."""
+    rows = jobs.person_table(spark, folder)
+    model, _ = person_model(spark, rows)
+    best = rows.agg(*[(F.max if high else F.min)(f).alias(f) for f, high in LEVERS.items()]).first()
+    # Each person is scored as is and once per lever.
+    changed = rows.withColumn("lever", F.explode(F.array(F.lit("none"), *map(F.lit, LEVERS)))).withColumns(
+        {f"then_{f}": F.when(F.col("lever") == f, F.lit(best[f])).otherwise(F.col(f)) for f in LEVERS})
+    current = F.coalesce(*[F.when(F.col("lever") == f, F.col(f)) for f in LEVERS])
+    scored = model.transform(changed.withColumn("current", current).drop(*LEVERS).withColumnsRenamed(
+        {f"then_{f}": f for f in LEVERS}))
+    shares = cut_lineage(scored.groupBy("county", "lever").agg(
+        F.count("*").alias("persons"), F.max("current").alias("current"), F.avg("probability").alias("share")))
+    now = shares.filter("lever = 'none'").select("county", F.col("share").alias("share_now"))
+    target = F.coalesce(*[F.when(F.col("lever") == f, F.lit(best[f])) for f in LEVERS])
+    return (shares.filter("lever <> 'none'").join(now, "county")
+            .select("county", "lever", "persons", "current", target.alias("target"), "share_now",
+                    F.when(F.col("current") == target, F.col("share_now")).otherwise(F.col("share")).alias("share_then"))
+            .withColumn("gain", F.col("share_then") - F.col("share_now")))
+
+
 def attribution_by_area(phi: DataFrame) -> DataFrame:
     """``(county, town, feature, n, mean_abs_phi)`` from one row per person and feature."""
     towns = phi.groupBy("county", "town", "feature").agg(F.count("*").alias("n"), F.sum(F.abs("phi")).alias("total"))
