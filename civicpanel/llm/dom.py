@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SILENT = frozenset("head script style template noscript svg canvas iframe object textarea select button".split())
+#: a slash at the end of their start tag closes these; in other elements it means nothing
+CLOSE_THEMSELVES = frozenset(("svg", "math"))
 #: a start tag of any other kind ends an open head, as its end tag may be left out
 IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -40,6 +43,7 @@ class PageTree(HTMLParser):
         self.keeps = [False]
         self.pieces: list[tuple[int, int, str]] = []  # element, block, text
         self.open, self.block, self.silent = [0], 0, 0
+        self.counts: Counter[str] = Counter()  # open elements by tag
         self.feed(html)
         self.close()
         self._leave(0)
@@ -48,12 +52,15 @@ class PageTree(HTMLParser):
         """Close the open elements from ``place`` in the stack on."""
         for node in self.open[place:]:
             self.ends[node] = len(self.tags)
+            self.counts[self.tags[node]] -= 1
             self.silent -= self.tags[node] in SILENT
             if self.tags[node] not in INLINE:
                 self.block += self.tags[node] not in CELLS
         del self.open[place:]
 
     def _find(self, tag: str, until: tuple[str, ...]) -> int:
+        if self.counts[tag] <= 0:
+            return 0
         for place in range(len(self.open) - 1, 0, -1):
             here = self.tags[self.open[place]]
             if here == tag:
@@ -89,10 +96,13 @@ class PageTree(HTMLParser):
         self.keeps.append(any(name == "data-keep" for name, _ in attrs))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
+            self.counts[tag] += 1
             self.silent += tag in SILENT
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in CLOSE_THEMSELVES:
+            self._leave(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag != "html" and (place := self._find(tag, ())):

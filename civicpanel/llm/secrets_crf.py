@@ -34,7 +34,8 @@ TOKEN = re.compile(r"(?<!\S)[^\s\d]*+\d\S*+")
 CORE = re.compile(r"[A-Za-z0-9+/_=-][^\s\"'`<>()\[\]{},;]*")
 CUE = re.compile(r"pass|secret|token|key|auth|bearer|credential|pwd|private", re.IGNORECASE)
 #: what stands right before a value: a cue word, a sign of assignment, or both
-HINT = re.compile(r"""(?:(?:pass|secret|token|key|auth|bearer|credential|pwd|private)[\w-]*+["']?|(?=[:=]))"""
+#: (a word is searched for its first cue only, so long runs of cue words take no longer than other text)
+HINT = re.compile(r"""(?:(?<![\w-])(?>[\w-]*?(?:pass|secret|token|key|auth|bearer|credential|pwd|private))[\w-]*+["']?|(?=[:=]))"""
                   r"""(?:\x20*+[:=]\x20*+|\x20++)["']?(?=[A-Za-z0-9+/_=-])""", re.IGNORECASE)
 NAMED = re.compile(r"""(?:pass(?:w|phrase|code|\b)|secret|token|(?:api|access|private)[_-]?key|bearer|credential|pwd)[\w-]*["']?\s*[:=]\s*["']?$"""
                    r"""|[:=]\s*["']?bearer\s+$""", re.IGNORECASE)
@@ -216,9 +217,11 @@ def learn_tagger(documents: DataFrame, sample_rows: int = 20_000) -> SecretTagge
     """Fit a tagger on about ``sample_rows`` texts, chosen by a hash and labelled by the patterns.
 
     Where the patterns find nothing in them, the tagger finds nothing either.
+    Runs of more than 32 such tokens teach it nothing, and equal runs count 20
+    times at most, so that logs with endless numbers do not outweigh the rest.
     """
     share = min(1.0, sample_rows / max(1, documents.count()))
-    draw = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 20)) < int(share * (1 << 20))
+    draw = F.xxhash64("text", F.lit(7)) <= F.lit(min(int(share * 2 ** 64), 2 ** 64 - 1) - 2 ** 63)
 
     def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
