@@ -23,7 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier ordinary than toxic. Null and empty texts stay."""
     keep_text_batches_small(spark)
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.with_toxicity(docs, model, "toxicity").filter("toxicity < 0.5").select(*docs.columns)
+    score = "toxicity" + "_" * max(map(len, docs.columns))  # longer than any column of the documents
+    return toxicity.with_toxicity(docs, model, score).filter(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
