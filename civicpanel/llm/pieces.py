@@ -17,6 +17,7 @@ import math
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ UNKNOWN_PENALTY = 10.0
 REMEMBERED_WORDS = 600_000
 SHORT_WORD, LONG_WORD = 12, 48
 TOGETHER = 1_000_000
+COMMON_CHARS = 96
 
 
 def log_probabilities(scores: list[float]) -> list[float]:
@@ -80,6 +82,7 @@ class PieceVocabulary:
         self.longest = max(map(len, self.pieces))
         self.unknown_score = min(score for score, _ in self.pieces.values()) - UNKNOWN_PENALTY
         self.steps, self.step_to, self.node_score, self.node_piece = self._steps()
+        self.common, self.quick_steps = self._quick_steps()
         self.words = self._word_pattern()
         self.remembered: dict[str, bytes] = {}
 
@@ -96,6 +99,32 @@ class PieceVocabulary:
         return (np.array(keys)[order], order + 1, np.array([score for score, _ in found]),
                 np.array([i for _, i in found], dtype=np.int32))
 
+    def _quick_steps(self) -> tuple[np.ndarray, np.ndarray]:
+        """The same steps as a table for the characters that most of them take; 0 where a node has no such step.
+
+        Returns each character's column, the last one for all others, and the table by node and column.
+        """
+        chars = self.steps & (1 << 21) - 1
+        kinds, uses = np.unique(chars, return_counts=True)
+        chosen = kinds[np.argsort(-uses, kind="stable")[:COMMON_CHARS]]
+        column = np.full(1 << 21, COMMON_CHARS, dtype=np.int16)
+        column[chosen] = np.arange(len(chosen))
+        table = np.zeros((len(self.node_score), COMMON_CHARS + 1), dtype=np.int32)
+        table[self.steps >> 21, column[chars]] = self.step_to
+        table[:, COMMON_CHARS] = 0
+        return column, table
+
+    def _next_nodes(self, node: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """Where each node's step for a character leads to; 0 if there is none."""
+        column = self.common[chars]
+        found = self.quick_steps[node, column]
+        rare = np.flatnonzero(column == COMMON_CHARS)
+        if len(rare):
+            key = node[rare].astype(np.int64) << 21 | chars[rare]
+            place = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            found[rare] = np.where(self.steps[place] == key, self.step_to[place], 0)
+        return found
+
     def _word_pattern(self) -> re.Pattern:
         """Cuts a text only where no piece reaches across: before a space mark and around line ends."""
         if any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p, re.S) for p in self.pieces):
@@ -123,7 +152,9 @@ class PieceVocabulary:
         if len(self.remembered) >= REMEMBERED_WORDS:
             self.remembered.clear()
         known = self.remembered
-        new = set().union(*words).difference(known)
+        new: set[str] = set()
+        for parts in words:
+            new.update(filterfalse(known.__contains__, parts))
         long = {w for w in new if len(w) > LONG_WORD}
         short = {w for w in new if len(w) <= SHORT_WORD}
         known.update(self.search_words(list(short)))
@@ -154,12 +185,10 @@ class PieceVocabulary:
         back = np.full(best.shape, -1, dtype=np.int32)
         for at in range(width):
             rows = np.arange(np.count_nonzero(sizes > at))
-            node, end = np.zeros(len(rows), dtype=np.int64), at
+            node, end = np.zeros(len(rows), dtype=np.int32), at
             while len(rows):
-                key = node << 21 | chars[end][rows]
-                place = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
-                goes_on, end = self.steps[place] == key, end + 1
-                node = np.where(goes_on, self.step_to[place], 0)
+                node = self._next_nodes(node, chars[end][rows])
+                goes_on, end = node > 0, end + 1
                 score, piece = self.node_score[node], self.node_piece[node]
                 if end == at + 1:
                     score = np.where(piece < 0, self.unknown_score, score)
