@@ -27,7 +27,7 @@ SEQUENCES = "part int, number long, n_tokens int, doc_ids array<long>, ids binar
 PLACED = "slot long, shard long, position long, n_tokens int, doc_ids array<long>"
 END_OF_TEXT = np.array([2], dtype=np.uint16)
 #: packs the ids of each sequence once, for the stored table and the shuffle alike
-CODEC = pa.Codec("zstd", compression_level=3)
+CODEC = pa.Codec("zstd", compression_level=4)
 
 
 def _files(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
