@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,8 +62,13 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
-def documents_with_pseudonyms(spark: SparkSession, tables: str, key: str = "pseudonyms") -> DataFrame:
-    """Every document with its personal data replaced, and how many values of each kind were."""
+def documents_with_pseudonyms(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its personal data replaced, and how many values of each kind were.
+
+    The session setting ``civicpanel.pseudonyms.key`` holds the secret key. Without
+    it, each call draws a new one, so values stay linked only within its result.
+    """
+    key = spark.conf.get("civicpanel.pseudonyms.key", None) or secrets.token_hex(16)
     documents = _texts(spark, tables)
     return documents.select("doc_id", pseudonyms.with_pseudonyms("text", key).alias("found")).select("doc_id", "found.*")
 

@@ -20,13 +20,15 @@ from civicpanel.llm.feistel import permute, permute_digits
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]++@(?:[\w-]+\.)+[A-Za-z]{2,}")
 ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
-NUMBER = re.compile(r"(?<![\w@])(?<!\d[.-])(?:\+|\()?\d[\d ().:/-]*\d(?![\w@])")
+NUMBER = re.compile(r"(?<![\w@])(?<!\d[.-])(?:\+|\()?\d[\d ().:/-]*\d(?:(?![\w@])|(?=T\d\d:\d\d))")
 ADDRESS = re.compile(r"(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})")
 DATES = (("%Y-%m-%d", re.compile(r"\d{4}-\d{2}-\d{2}")), ("%d.%m.%Y", re.compile(r"\d{2}\.\d{2}\.\d{4}")),
          ("%m/%d/%Y", re.compile(r"\d{2}/\d{2}/\d{4}")), ("%Y/%m/%d", re.compile(r"\d{4}/\d{2}/\d{2}")))
 PHONE = re.compile(r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}"
                    r"|\d{3}[.-]\d{3}[.-]\d{4}")
 SOCIAL = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}")
+#: country calling codes: 1 and 7 have one digit, these two, all others three
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 #: what may stand in a row of numbers, each with its own end; a phone number stops before another kind
 _DATE = "|".join(pattern.pattern for _, pattern in DATES)
 _CARD = r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}|\d{13,19}"
@@ -95,8 +97,8 @@ def _number(found: str, key: str) -> tuple[str, str] | None:
         body = digits[0] + permute_digits(digits[1:-1], f"{key}|card|{digits[0]}")
         return "card", _fill(found, body + checksum_digit(body))
     if PHONE.fullmatch(found) and 10 <= len(digits) <= 15:
-        country = len(m[0]) - 1 if (m := re.match(r"\+\d{1,3}(?!\d)", found)) else 0
-        return "phone", _fill(found, digits[:country] + permute_digits(digits[country:], f"{key}|{digits[:country]}"))
+        country = len(m[0]) - 1 if (m := COUNTRY.match(found)) else 0
+        return "phone", _fill(found, digits[:country] + permute_digits(digits[country:], f"{key}|phone"))
     return None
 
 
