@@ -114,7 +114,7 @@ def _count(labelled: DataFrame, discount: float) -> DataFrame:
     pairs = F.array_distinct(F.transform(_places(_words(F.col("text"))),
                                          lambda p: F.concat(p["before"], F.lit(" "), p["word"])))
     held = labelled.select((F.col("toxic") > 0).alias("is_toxic"), (1 / F.col("n")).alias("part"),
-                           F.explode(pairs).alias("pair"))
+                           F.explode_outer(pairs).alias("pair")).filter("pair is not null")
     counts = (held.groupBy("pair").agg(F.sum(F.when(F.col("is_toxic"), F.col("part")).otherwise(0.0)).alias("t"),
                                        F.sum(F.when(F.col("is_toxic"), 0.0).otherwise(F.col("part"))).alias("o"))
               .select(F.xxhash64(F.substring_index("pair", " ", 1)).alias("u"),
@@ -174,10 +174,12 @@ def _set_tables(model: ToxicityModel, counts: DataFrame, discount: float, word_d
 
 def _evidence(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(h, mean, peak)`` for each text with words: log-likelihood ratio per word, and the largest of a single word."""
-    words = texts.select("h", _words(F.col("text")).alias("words")).filter(F.size("words") > 0)
     if model.words is None or model.pairs is None:
-        return words.select("h", F.lit(0.0).alias("mean"), F.lit(0.0).alias("peak")).distinct()
-    places = (words.select("h", F.explode(_places(F.col("words"))).alias("at"))
+        return texts.select("h", F.lit(0.0).alias("mean"), F.lit(0.0).alias("peak")).distinct()
+    #: a plain explode would have all texts split once more, to leave out empty ones
+    places = (texts.select("h", _words(F.col("text")).alias("words"))
+              .select("h", F.explode_outer(_places(F.col("words"))).alias("at"))
+              .filter("at.before <> '' or at.word <> ''")
               .select("h", F.xxhash64("at.before").alias("before"), F.xxhash64("at.word").alias("word"))
               .select("h", "word", _pair_key(F.col("before"), F.col("word")).alias("pair")))
     ratio = F.coalesce("pair_ratio", "ratio", F.lit(model.unseen))
