@@ -71,3 +71,21 @@ def test_monthly_stream_counts_serials_once(spark, sf_small):
         "county", F.year("transaction_date").alias("y"), F.month("transaction_date").alias("m"))
         .agg(F.count("*").alias("n"), F.sum("total_price").alias("v")).collect()}
     assert got == want
+
+
+def test_streams_read_folders_of_part_files(spark, sf_small, tmp_path):
+    t = Tables(spark, sf_small)
+    t.real_price_immovables.repartition(3).write.parquet(str(tmp_path / "in" / "real_price_immovables.parquet"))
+    counts = []
+    for name, folder in (("file", sf_small), ("parts", str(tmp_path / "in"))):
+        root = f"{tmp_path}/{name}"
+        stream.run_registrations(stream.read_reports(spark, folder), f"{root}/reg", f"{root}/ck", f"{root}/q")
+        stream.run_monthly_counts(stream.read_reports(spark, folder), t.postal_code, f"{root}/latest", f"{root}/agg",
+                                  f"{root}/ck_monthly")
+        counts.append((stream.registrations(spark, f"{root}/reg").count(),
+                       sorted(stream.monthly_table(spark, f"{root}/agg").collect(), key=str)))
+    assert counts[0] == counts[1] and counts[0][0] > 0 and counts[0][1]
+
+
+def test_no_reports_make_an_empty_monthly_table(spark, tmp_path):
+    assert stream.monthly_table(spark, str(tmp_path / "none")).count() == 0
