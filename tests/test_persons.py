@@ -69,6 +69,9 @@ def test_unmatched_and_load_partition(spark, odd_dir):
     assert good.join(known, "addr_village_cd", "left_anti").count() == 0
     assert bad.select("addr_village_cd").distinct().count() == unmatched.count()
     assert good.count() + bad.count() == t.simulation.distinct().count()
+    for part in (good, bad):  # rows of the other part are left out before copies are removed
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Aggregate") < plan.index("Join")
 
 
 def test_person_features_rules(spark, sf_mid):
