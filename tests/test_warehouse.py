@@ -1,6 +1,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicpanel.operators.evaluate import operating_point
 from civicpanel.plans import prices, warehouse
@@ -83,6 +84,27 @@ def test_partition_load_returns_its_own_rows(spark, tmp_path):
     assert spark.read.parquet(path).count() == 2
 
 
+def test_partition_load_works_out_its_rows_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(v):
+        seen.add(1)
+        return v
+
+    rows = spark.createDataFrame([(1, 108), (2, 109), (3, None)], "v int, year int").withColumn("year", counted("year"))
+    got = sinks.replace_partitions(rows, str(tmp_path / "t"), ["year"])
+    assert seen.value == 3 and sorted(got.collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+def test_partition_load_of_no_rows_returns_none(spark, tmp_path):
+    path = str(tmp_path / "t")
+    sinks.replace_partitions(spark.createDataFrame([(1, 108)], "v int, year int"), path, ["year"])
+    for none in (spark.createDataFrame([], "v int, year int"), spark.range(3).selectExpr("1 as v", "108 as year").filter("false")):
+        assert sinks.replace_partitions(none, path, ["year"]).count() == 0
+    assert spark.read.parquet(path).count() == 1
+
+
 def test_late_reports_are_merged(spark, tmp_path):
     schema = ("serial_no string, city string, township string, transaction_sign string, transaction_day string,"
               " total_price long, reported_at timestamp, note string")
